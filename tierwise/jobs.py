@@ -9,14 +9,28 @@ destinations as parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.columns import plain_decimal
+from tierwise.functions.columns import assign_tier
+from tierwise.operators import activity_reports as ar
+from tierwise.operators import kmeans
+from tierwise.operators import score_reports as sr
 from tierwise.operators.weights import resolve_weights, weight_config_check
 from tierwise.plans.engagement import ScoringRun
+from tierwise.plans.publish import PublishTargets, publish_run
+from tierwise.schemas import MEMBER_RESULT_COLUMNS
+from tierwise.session import join_on_keys, localize, work_dir
+from tierwise.sinks.jdbc import append_rows_jdbc
 from tierwise.sources.tables import read_activity, read_brand_shards, read_weight_config, table_path
-from tierwise.subjects import DEFAULT_BRAND_ID, DEFAULT_SHARDING_ID, MEMBER_KEYS, STATUS_OK
+from tierwise.subjects import (
+    DEFAULT_BRAND_ID,
+    DEFAULT_SHARDING_ID,
+    HIGH_CUT_RANK,
+    K_CLUSTERS,
+    LOW_CUT_RANK,
+    MEMBER_KEYS,
+)
 
 
 def load_inputs(spark: SparkSession, tables_dir: str):
@@ -85,10 +99,8 @@ def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each member of an ok subject with the nearest final centre."""
-    from tierwise.operators.kmeans import assign
-
     run = scoring_run(spark, tables_dir)
-    return assign(run.ok_scores, run.fit).select(*MEMBER_KEYS, "classification", "cluster")
+    return kmeans.assign(run.ok_scores, run.fit).select(*MEMBER_KEYS, "classification", "cluster")
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,17 +158,308 @@ def range_summary(
 
 def totals_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-line text of the four subject totals."""
-    return totals_line_of(scoring_run(spark, tables_dir))
+    return scoring_run(spark, tables_dir).totals_line()
+
+
+# -- activity reports ---------------------------------------------------------
+
+
+def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_activity(spark, table_path(tables_dir, "member_activity"))
+
+
+def _brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return localize(read_brand_shards(spark, table_path(tables_dir, "brand_shards")))
+
+
+def activity_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each data-quality check on the raw activity table."""
+    return ar.quality_report(_activity(spark, tables_dir), _brands(spark, tables_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity rows stored more than once, with their number of copies."""
+    return ar.exact_duplicates(_activity(spark, tables_dir))
+
+
+def member_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member ids appearing under more than one name."""
+    return ar.name_conflicts(_activity(spark, tables_dir))
+
+
+def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity day, how many rows landed late or early, and how late."""
+    return ar.late_rows_by_day(_activity(spark, tables_dir))
+
+
+def unscored_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity rows no subject can score, with the reason."""
+    return ar.unscored_rows(_activity(spark, tables_dir))
+
+
+def member_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member and code: rows, summed count, first and last day."""
+    return ar.member_code_counts(_activity(spark, tables_dir))
+
+
+def daily_member_code_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity compacted to one row per member, code and day."""
+    return ar.daily_member_code_rollup(_activity(spark, tables_dir))
+
+
+def daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct active members and rows per activity day."""
+    return ar.daily_active_members(_activity(spark, tables_dir))
+
+
+def approx_daily_distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active members per activity day."""
+    return ar.approx_daily_active_members(_activity(spark, tables_dir))
+
+
+# -- score reports ------------------------------------------------------------
+
+
+def code_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each activity code's raw and weighted part of its subject's total."""
+    run = scoring_run(spark, tables_dir)
+    return sr.code_contribution(run.weighted, run.totals)
+
+
+def brand_subject_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's part of every subject's pooled activity."""
+    run = scoring_run(spark, tables_dir)
+    return sr.brand_subject_totals(run.members, run.totals, _brands(spark, tables_dir))
+
+
+def daily_subject_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows, members and value per subject."""
+    return sr.daily_subject_totals(scoring_run(spark, tables_dir).weighted)
+
+
+def tier_counts_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled tiers broken down by brand and company."""
+    return sr.tier_counts_by_brand(scoring_run(spark, tables_dir).results())
+
+
+def member_engagement_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per member with score and tier in every subject."""
+    return sr.engagement_profile(scoring_run(spark, tables_dir).results())
+
+
+def subject_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per combination of subjects they are tiered in."""
+    return sr.subject_overlap(sr.engagement_profile(scoring_run(spark, tables_dir).results()))
+
+
+def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact score quantiles per ok subject."""
+    run = scoring_run(spark, tables_dir)
+    return sr.exact_quantiles(run.ok_scores)
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate score quantiles per ok subject."""
+    return sr.approx_quantiles(scoring_run(spark, tables_dir).ok_scores)
+
+
+def top_members_by_score(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-scoring members of each ok subject, ranked."""
+    return sr.top_members(scoring_run(spark, tables_dir).ok_scores, k)
+
+
+def approx_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct members per subject."""
+    return sr.approx_member_counts(scoring_run(spark, tables_dir).weighted)
+
 
+def approx_heavy_members(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Members carrying at least ``min_share`` of a subject's activity."""
+    return sr.heavy_members(scoring_run(spark, tables_dir).scores, min_share)
 
-def totals_line_of(run: ScoringRun) -> DataFrame:
-    """Subject 2 total times 100, subject 4, subject 3 times 100, subject 1,
-    joined with ``====``; a missing or NULL total leaves its field empty."""
-    t = run.totals
-    total = {c: F.max(F.when(F.col("classification") == c, F.col("total"))) for c in (1, 2, 3, 4)}
-    fields = [total[2] * 100.0, total[4], total[3] * 100.0, total[1]]
-    return t.agg(
-        F.concat_ws("====", *[F.coalesce(plain_decimal(f), F.lit("")) for f in fields]).alias("value")
+
+# -- clustering diagnostics ---------------------------------------------------
+
+
+def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cluster squared error of each ok subject's fit."""
+    ev = scoring_run(spark, tables_dir).fit.evaluate()
+    return ev.groupBy("classification").agg(F.sum("members").alias("members"), F.sum("cost").alias("cost"))
+
+
+def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks=tuple(range(2, 9))) -> DataFrame:
+    """Squared error of each ok subject's fit for k from 2 to 8."""
+    run = scoring_run(spark, tables_dir)
+    model = kmeans.fit(run.ok_scores, run.fit_keys, ks=ks, starts=1)
+    ev = model.evaluate()
+    return ev.groupBy("classification", F.col("k").cast("int").alias("k")).agg(F.sum("cost").alias("cost"))
+
+
+MULTI_STARTS = 12
+
+
+def _best_start_centres(run: ScoringRun, starts: int = MULTI_STARTS):
+    """Per ok subject, the centres and member counts of the lowest-error fit
+    among ``starts`` starting points, clusters numbered by ascending score
+    then freq."""
+    model = kmeans.fit(run.ok_scores, run.fit_keys, ks=(K_CLUSTERS,), starts=starts)
+    ev = localize(model.evaluate())
+    cost = ev.groupBy(*run.fit_keys, "start").agg(F.sum("cost").alias("_cost"))
+    best = cost.groupBy(*run.fit_keys).agg(F.min_by("start", F.struct("_cost", "start")).alias("start"))
+    chosen = join_on_keys(ev, best, [*run.fit_keys, "start"], broadcast_right=True)
+    w = Window.partitionBy(*run.fit_keys).orderBy("fraction", "freq", "cluster")
+    return chosen.withColumn("cluster", (F.row_number().over(w) - 1).cast("int"))
+
+
+def kmeans_multi_start_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five centres per ok subject from the best of several starts."""
+    run = scoring_run(spark, tables_dir)
+    c = _best_start_centres(run)
+    return c.select("classification", "cluster", "freq", "fraction", "members")
+
+
+def kmeans_multi_start_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member results tiered by the cut points of the multi-start centres."""
+    run = scoring_run(spark, tables_dir)
+    c = _best_start_centres(run)
+    th = c.groupBy(*run.fit_keys).agg(F.sort_array(F.collect_list("fraction")).alias("_f")).select(
+        *run.fit_keys,
+        F.col("_f")[LOW_CUT_RANK - 1].alias("t_low"),
+        F.col("_f")[HIGH_CUT_RANK - 1].alias("t_high"),
     )
+    return run.results(localize(th))
+
+
+def cluster_tier_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per ok subject, cluster and tier."""
+    run = scoring_run(spark, tables_dir)
+    tiered = run.tiered()
+    assigned = kmeans.assign(tiered, run.fit)
+    return sr.cluster_tier_crosstab(assigned)
+
+
+# -- caller-supplied cut points and weights -----------------------------------
+
+
+def tiers_from_given_cuts(spark: SparkSession, tables_dir: str, cuts: dict | None = None) -> DataFrame:
+    """Member results tiered with cut points the caller supplies per subject
+    as ``{subject: (t_low, t_high)}``, whatever the subject's status and
+    without fitting. Without ``cuts``, each scoreable subject is cut at the
+    median and the 90th percentile of its scores."""
+    run = scoring_run(spark, tables_dir)
+    scores = run.scores
+    if cuts is None:
+        q = scores.groupBy("classification").agg(
+            F.percentile("fraction", 0.5).alias("t_low"), F.percentile("fraction", 0.9).alias("t_high")
+        )
+        th = localize(q)
+    else:
+        th = spark.createDataFrame(
+            [(int(s), float(lo), float(hi)) for s, (lo, hi) in cuts.items()],
+            "classification int, t_low double, t_high double",
+        )
+    tiered = scores.join(F.broadcast(th), "classification").withColumn(
+        "clu_category", assign_tier("fraction", "t_low", "t_high")
+    )
+    return tiered.select(*MEMBER_RESULT_COLUMNS)
+
 
+# Candidate weights of the default what-if run: every weighted activity code
+# counts its raw occurrences (weight 1.0).
+EQUAL_ROW_WEIGHTS = {(4, 1): 1.0, (4, 2): 1.0, (4, 3): 1.0, (4, 4): 1.0, (4, 5): 1.0, (1, 1): 1.0, (1, 2): 1.0}
 
+
+def weight_what_if_tiers(spark: SparkSession, tables_dir: str, candidate: dict | None = None) -> DataFrame:
+    """Tiers and scores under the configured weights and under candidate
+    weights, per subject and member with a result in either run. Both runs
+    share one scan: each row is weighted once per scenario."""
+    activity, config = load_inputs(spark, tables_dir)
+    current = resolve_weights(config)
+    cand = resolve_weights(config, overrides=candidate if candidate is not None else EQUAL_ROW_WEIGHTS)
+    run = ScoringRun(activity, {"current": current, "candidate": cand})
+    res = run.results()
+    return res.groupBy(*MEMBER_KEYS, "classification").agg(
+        F.max(F.when(F.col("scenario") == "current", F.col("clu_category"))).cast("int").alias("tier_current"),
+        F.max(F.when(F.col("scenario") == "candidate", F.col("clu_category"))).cast("int").alias("tier_candidate"),
+        F.max(F.when(F.col("scenario") == "current", F.col("fraction"))).alias("score_current"),
+        F.max(F.when(F.col("scenario") == "candidate", F.col("fraction"))).alias("score_candidate"),
+    )
+
+
+# -- grouped runs -------------------------------------------------------------
+
+
+def per_brand_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members scored and tiered within their own brand."""
+    return scoring_run(spark, tables_dir, group_cols=("brandId",)).results()
+
+
+def per_brand_range_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    jdbc_url: str | None = None,
+    jdbc_table: str = "range_summary",
+) -> DataFrame:
+    """Range summary rows per subject and brand under the brand's shard;
+    appended to the summary table when ``jdbc_url`` is given."""
+    run = scoring_run(spark, tables_dir, group_cols=("brandId",))
+    rng = run.range_rows()
+    shards = _brands(spark, tables_dir).select(F.col("brandId").alias("_b"), "shardingId")
+    out = rng.join(F.broadcast(shards), F.col("brandId") == F.col("_b"), "left").select(
+        "ActType",
+        F.col("brandId").alias("BrandId"),
+        F.col("shardingId").alias("ShardingId"),
+        "Rang",
+        "maximum",
+    )
+    out = localize(out)
+    if jdbc_url:
+        append_rows_jdbc(out, jdbc_url, jdbc_table)
+    return out
+
+
+def monthly_subject_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar month scored and tiered as a run of its own."""
+    activity, config = load_inputs(spark, tables_dir)
+    monthly = activity.withColumn("month", F.trunc("statDate", "month"))
+    return ScoringRun(monthly, resolve_weights(config), ("month",)).results()
+
+
+def tier_migration(spark: SparkSession, tables_dir: str, split: str = "2026-04-01") -> DataFrame:
+    """Each member's tier and score before and after ``split``, each period
+    scored as a run of its own."""
+    activity, config = load_inputs(spark, tables_dir)
+    period = F.when(F.col("statDate") < F.lit(split).cast("date"), F.lit("before")).otherwise(F.lit("after"))
+    res = ScoringRun(activity.withColumn("period", period), resolve_weights(config), ("period",)).results()
+    return res.groupBy(*MEMBER_KEYS, "classification").agg(
+        F.max(F.when(F.col("period") == "before", F.col("clu_category"))).cast("int").alias("tier_before"),
+        F.max(F.when(F.col("period") == "before", F.col("fraction"))).alias("score_before"),
+        F.max(F.when(F.col("period") == "after", F.col("clu_category"))).cast("int").alias("tier_after"),
+        F.max(F.when(F.col("period") == "after", F.col("fraction"))).alias("score_after"),
+    )
+
+
+# -- the publishing run -------------------------------------------------------
+
+# Summary database used when the caller names none: an in-memory Derby
+# database inside this Spark process, visible to nothing else.
+LOCAL_SUMMARY_DB = "jdbc:derby:memory:tierwise_summary;create=true"
+
+
+def engagement_run(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    jdbc_url: str | None = LOCAL_SUMMARY_DB,
+    jdbc_table: str = "range_summary",
+    brand_id: int = DEFAULT_BRAND_ID,
+    sharding_id: int = DEFAULT_SHARDING_ID,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Score and tier all four subjects and publish member CSV snapshots and
+    histories, range summary rows and the totals line. Returns the member
+    results. Without ``out_dir`` the files go to a new folder below the
+    session's checkpoint folder."""
+    activity, config = load_inputs(spark, tables_dir)
+    targets = PublishTargets(out_dir or work_dir(spark, "run"), jdbc_url, jdbc_table)
+    return publish_run(activity, config, targets, brand_id, sharding_id, run_id)

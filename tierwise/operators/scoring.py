@@ -123,7 +123,10 @@ def with_status(totals: DataFrame) -> DataFrame:
         .when(members < MIN_MEMBERS, F.lit(STATUS_TOO_FEW))
         .otherwise(F.lit(STATUS_OK))
     )
-    return totals.withColumn("members", members.cast("long")).withColumn("status", status)
+    out = totals.withColumn("members", members.cast("long")).withColumn("status", status)
+    # Members are reported as scored: none when the subject gets no scores.
+    scored = F.col("total").isNotNull() & (F.col("total") != 0) & F.col("post").isNotNull()
+    return out.withColumn("members", F.when(scored, F.col("members")).otherwise(F.lit(0)).cast("long"))
 
 
 def scoreable(status: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.functions.columns import assign_tier, range_text
+from tierwise.functions.columns import assign_tier, plain_decimal, range_text
 from tierwise.operators import kmeans
 from tierwise.operators.scoring import (
     member_frequency,
@@ -64,18 +64,31 @@ class ScoringRun:
     scenario) that split the run into independent groups.
     """
 
-    activity: DataFrame
+    activity: DataFrame | None
     weights: object
     group_cols: tuple = ()
+    member_table: DataFrame | None = None
 
     def __post_init__(self):
         self.group_cols = tuple(self.group_cols)
-        if isinstance(self.weights, dict) and "scenario" not in self.group_cols:
-            self.group_cols = ("scenario", *self.group_cols)
+        if isinstance(self.weights, dict):
+            if "scenario" not in self.group_cols:
+                self.group_cols = ("scenario", *self.group_cols)
+            self.weights = {label: localize(w) for label, w in self.weights.items()}
+        else:
+            # One read of the configuration serves every later step.
+            self.weights = localize(self.weights)
+
+    @classmethod
+    def from_members(cls, members: DataFrame, weights, group_cols=()) -> "ScoringRun":
+        """A run that starts from stored member sums (group columns,
+        classification, member keys, freq, rows, null_values) instead of
+        activity rows, as kept by the streaming jobs."""
+        return cls(None, weights, group_cols, members)
 
     @property
     def spark(self) -> SparkSession:
-        return self.activity.sparkSession
+        return (self.activity if self.activity is not None else self.member_table).sparkSession
 
     @property
     def fit_keys(self) -> list:
@@ -106,6 +119,8 @@ class ScoringRun:
     @cached_property
     def members(self) -> DataFrame:
         """Per group, subject and member: freq, rows, null_values (persisted)."""
+        if self.member_table is not None:
+            return keep(self.member_table)
         return keep(member_frequency(self.weighted, _uniq(self.group_cols)))
 
     @cached_property
@@ -210,6 +225,15 @@ class ScoringRun:
             )
         return out
 
+    def totals_line(self) -> DataFrame:
+        """The totals text: subject 2 total times 100, subject 4, subject 3
+        times 100 and subject 1, joined with ``====``. A subject without a
+        total leaves its field empty."""
+        t = self.totals
+        total = {c: F.max(F.when(F.col("classification") == c, F.col("total"))) for c in (1, 2, 3, 4)}
+        fields = [total[2] * 100.0, total[4], total[3] * 100.0, total[1]]
+        return t.agg(F.concat_ws("====", *[F.coalesce(plain_decimal(f), F.lit("")) for f in fields]).alias("value"))
+
     def release(self):
         """Drop the persisted member table."""
         if "members" in self.__dict__:
