@@ -22,6 +22,7 @@ several starting points (``starts``); start 0 is the fixed seeding above.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwise.operators.ranks import group_sizes, group_spans, rows_at_positions, sorted_with_ids
-from tierwise.session import collect_small, join_on_keys, keep
+from tierwise.session import collect_small, join_on_keys, keep, local_frame
 
 MAX_ROUNDS = 300
 
@@ -103,7 +104,7 @@ class KMeansFit:
             for (g, s, k), cs in sorted(self.centres.items(), key=lambda kv: repr(kv[0]))
             for j, c in enumerate(cs)
         ]
-        return self.spark.createDataFrame(rows, schema)
+        return local_frame(self.spark, rows, schema)
 
     def centre_arrays(self, fits=None) -> DataFrame:
         """One row per fit with arrays ``cx``, ``cy`` of its centres."""
@@ -142,7 +143,7 @@ def _centre_arrays(spark: SparkSession, key_fields, fits: dict) -> DataFrame:
          T.StructField("cy", T.ArrayType(T.DoubleType()))]
     )
     rows = [(*g, s, k, [float(c[0]) for c in cs], [float(c[1]) for c in cs]) for (g, s, k), cs in fits.items()]
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 # Largest number of distinct points one group may have for its fit to run
@@ -180,6 +181,11 @@ def lloyd_arrays(x, y, n, seeds, max_rounds: int = MAX_ROUNDS):
 def _task_fit_function(keys, ks, starts, max_rounds):
     import numpy as np
     import pandas as pd
+    from pyspark import cloudpickle
+
+    # Ship this module's code with the function, so executors need not have
+    # the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["freq", "fraction"], kind="mergesort")
@@ -254,7 +260,7 @@ def fit(scores: DataFrame, keys, ks=(5,), starts: int = 1, max_rounds: int = MAX
 def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
     """Points of the listed groups only (a broadcast semi join)."""
     spark = points.sparkSession
-    wanted = spark.createDataFrame(groups, T.StructType(list(key_fields)))
+    wanted = local_frame(spark, groups, T.StructType(list(key_fields)))
     return join_on_keys(points, wanted, keys, how="left_semi", broadcast_right=True)
 
 
@@ -279,7 +285,7 @@ def _distributed_fit(spark, points, keys, key_fields, ks, starts, max_rounds):
          T.StructField("j", T.IntegerType()),
          T.StructField("pos", T.LongType())]
     )
-    tdf = spark.createDataFrame(targets, tschema)
+    tdf = local_frame(spark, targets, tschema)
     seeds = collect_small(rows_at_positions(ordered, spans, tdf, keys))
     centres: dict = {}
     for r in seeds:

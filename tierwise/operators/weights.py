@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierwise.session import collect_small, local_frame
 from tierwise.subjects import REQUIRED_WEIGHT_KEYS, SUBJECTS, code_rules
 
 _KEY_SCHEMA = T.StructType([T.StructField("Subject", T.IntegerType()), T.StructField("Type", T.IntegerType())])
@@ -20,7 +21,7 @@ _KEY_SCHEMA = T.StructType([T.StructField("Subject", T.IntegerType()), T.StructF
 
 def required_keys(spark: SparkSession) -> DataFrame:
     """The nine weight keys a full run needs."""
-    return spark.createDataFrame(list(REQUIRED_WEIGHT_KEYS), _KEY_SCHEMA)
+    return local_frame(spark, list(REQUIRED_WEIGHT_KEYS), _KEY_SCHEMA)
 
 
 def latest_entries(config: DataFrame, order_col: str = "Id") -> DataFrame:
@@ -53,8 +54,16 @@ def resolve_weights(config: DataFrame, order_col: str = "Id", overrides: dict |
     )
     if overrides:
         rows = [(int(s), int(t), None if w is None else float(w)) for (s, t), w in overrides.items()]
-        cand = spark.createDataFrame(
-            rows, "oSubject int, oType int, oWeight double"
+        cand = local_frame(
+            spark,
+            rows,
+            T.StructType(
+                [
+                    T.StructField("oSubject", T.IntegerType()),
+                    T.StructField("oType", T.IntegerType()),
+                    T.StructField("oWeight", T.DoubleType()),
+                ]
+            ),
         ).withColumn("overridden", F.lit(True))
         resolved = (
             resolved.join(cand, (F.col("Subject") == F.col("oSubject")) & (F.col("Type") == F.col("oType")), "left")
@@ -102,22 +111,27 @@ def weight_config_check(config: DataFrame, order_col: str = "Id") -> DataFrame:
     return out.withColumn("issue", issue)
 
 
-_FACTOR_SCHEMA = T.StructType(
+def _weight_map(weights: DataFrame) -> dict:
+    """The resolved weights (at most one row per required key) as a dict."""
+    rows = collect_small(weights.select("Subject", "Type", "Weight"), 10_000)
+    return {(r["Subject"], r["Type"]): r["Weight"] for r in rows}
+
+
+_FACTORS_SCHEMA = T.StructType(
     [
         T.StructField("actType", T.IntegerType()),
         T.StructField("classification", T.IntegerType()),
-        T.StructField("wSubject", T.IntegerType()),
-        T.StructField("wType", T.IntegerType()),
+        T.StructField("factor", T.DoubleType()),
         T.StructField("rounded", T.BooleanType()),
     ]
 )
 
-_SUBJECT_SCHEMA = T.StructType(
+_PARAMS_SCHEMA = T.StructType(
     [
         T.StructField("classification", T.IntegerType()),
         T.StructField("scale", T.DoubleType()),
-        T.StructField("pSubject", T.IntegerType()),
-        T.StructField("pType", T.IntegerType()),
+        T.StructField("post", T.DoubleType()),
+        T.StructField("null_weight", T.BooleanType()),
     ]
 )
 
@@ -126,46 +140,23 @@ def code_factors(weights: DataFrame) -> DataFrame:
     """One row per scored activity code: its subject, the factor that
     multiplies its counts (1.0 for raw counts, else the resolved weight,
     which may be NULL) and whether its values are rounded. At most eleven
-    rows, so it is broadcast to the activity scan."""
-    spark = weights.sparkSession
-    rules = spark.createDataFrame(code_rules(), _FACTOR_SCHEMA)
-    w = weights.select(F.col("Subject").alias("wSubject"), F.col("Type").alias("wType"), "Weight")
-    joined = rules.join(w, ["wSubject", "wType"], "left")
-    return joined.select(
-        "actType",
-        "classification",
-        F.when(F.col("wType").isNull(), F.lit(1.0)).otherwise(F.col("Weight")).alias("factor"),
-        "rounded",
-    )
+    rows, built on the driver from the resolved weights and broadcast to the
+    activity scan."""
+    w = _weight_map(weights)
+    rows = []
+    for act, subject, ws, wt, rounded in code_rules():
+        factor = 1.0 if wt is None else w.get((ws, wt), 0.0)
+        rows.append((act, subject, factor, rounded))
+    return local_frame(weights.sparkSession, rows, _FACTORS_SCHEMA)
 
 
 def subject_parameters(weights: DataFrame) -> DataFrame:
     """One row per subject: scale, post weight (1.0 when the subject has
     none) and whether any weight the subject uses resolves to NULL."""
-    spark = weights.sparkSession
-    base = spark.createDataFrame(
-        [
-            (s.code, float(s.scale), s.post_weight[0] if s.post_weight else None, s.post_weight[1] if s.post_weight else None)
-            for s in SUBJECTS
-        ],
-        _SUBJECT_SCHEMA,
-    )
-    uses = spark.createDataFrame(
-        [(s.code, k[0], k[1]) for s in SUBJECTS for k in s.weight_keys],
-        "classification int, uSubject int, uType int",
-    )
-    w = weights.select("Subject", "Type", "Weight")
-    nulls = (
-        uses.join(w, (F.col("uSubject") == F.col("Subject")) & (F.col("uType") == F.col("Type")))
-        .groupBy("classification")
-        .agg(F.max(F.col("Weight").isNull()).alias("null_weight"))
-    )
-    post = w.select(F.col("Subject").alias("pSubject"), F.col("Type").alias("pType"), F.col("Weight").alias("pWeight"))
-    out = base.join(post, ["pSubject", "pType"], "left").select(
-        "classification",
-        "scale",
-        F.when(F.col("pType").isNull(), F.lit(1.0)).otherwise(F.col("pWeight")).alias("post"),
-    )
-    return out.join(nulls, ["classification"], "left").withColumn(
-        "null_weight", F.coalesce("null_weight", F.lit(False))
-    )
+    w = _weight_map(weights)
+    rows = []
+    for s in SUBJECTS:
+        post = 1.0 if s.post_weight is None else w.get(s.post_weight, 0.0)
+        null_weight = any(k in w and w[k] is None for k in s.weight_keys)
+        rows.append((s.code, float(s.scale), post, null_weight))
+    return local_frame(weights.sparkSession, rows, _PARAMS_SCHEMA)

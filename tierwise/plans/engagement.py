@@ -34,7 +34,7 @@ from tierwise.operators.scoring import (
 )
 from tierwise.operators.weights import code_factors, subject_parameters
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
-from tierwise.session import join_on_keys, keep, localize
+from tierwise.session import join_on_keys, keep, local_frame, localize
 from tierwise.subjects import (
     HIGH_CUT_RANK,
     K_CLUSTERS,
@@ -100,16 +100,16 @@ class ScoringRun:
         """Per activity code (and scenario): subject, factor, rounding."""
         if isinstance(self.weights, dict):
             parts = [code_factors(w).withColumn("scenario", F.lit(label)) for label, w in self.weights.items()]
-            return localize(reduce(DataFrame.unionByName, parts))
-        return localize(code_factors(self.weights))
+            return reduce(DataFrame.unionByName, parts)
+        return code_factors(self.weights)
 
     @cached_property
     def params(self) -> DataFrame:
         """Per subject (and scenario): scale, post weight, NULL-weight flag."""
         if isinstance(self.weights, dict):
             parts = [subject_parameters(w).withColumn("scenario", F.lit(label)) for label, w in self.weights.items()]
-            return localize(reduce(DataFrame.unionByName, parts))
-        return localize(subject_parameters(self.weights))
+            return reduce(DataFrame.unionByName, parts)
+        return subject_parameters(self.weights)
 
     @cached_property
     def weighted(self) -> DataFrame:
@@ -135,7 +135,9 @@ class ScoringRun:
         no rows."""
         totals = self.totals
         if not self.group_cols:
-            subjects = self.spark.createDataFrame([(s.code,) for s in SUBJECTS], "classification int")
+            subjects = local_frame(
+                self.spark, [(s.code,) for s in SUBJECTS], T.StructType([T.StructField("classification", T.IntegerType())])
+            )
             totals = subjects.join(totals, "classification", "left")
         params = self.params
         pkeys = [c for c in ("scenario",) if c in params.columns] + ["classification"]
@@ -174,7 +176,7 @@ class ScoringRun:
         schema = T.StructType(
             [*model.key_fields, T.StructField("t_low", T.DoubleType()), T.StructField("t_high", T.DoubleType())]
         )
-        return self.spark.createDataFrame(rows, schema)
+        return local_frame(self.spark, rows, schema)
 
     def tiered(self, thresholds: DataFrame | None = None) -> DataFrame:
         """Ok members with their tier ``clu_category`` and the cut points."""

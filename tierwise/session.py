@@ -8,6 +8,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest number of rows a "small" table may have before it is refused for a
 # driver-side step or a broadcast. Small tables here hold one row per subject,
@@ -72,7 +73,45 @@ def localize(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     it is never recomputed from its lineage.
     """
     rows = collect_small(df, limit)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return local_frame(df.sparkSession, rows, df.schema)
+
+
+def _sql_literal(value, dtype: T.DataType) -> str:
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return f"CAST({int(value)} AS {dtype.simpleString()})"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CAST('{float(value)!r}' AS {dtype.simpleString()})"
+    if isinstance(dtype, T.DecimalType):
+        return f"CAST('{value}' AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(dtype, T.ArrayType):
+        inner = ", ".join(_sql_literal(v, dtype.elementType) for v in value)
+        return f"CAST(array({inner}) AS {dtype.simpleString()})"
+    raise TypeError(f"no literal form for {dtype.simpleString()}")
+
+
+def local_frame(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
+    """A small table from driver-side rows, as a local relation built from
+    SQL literals (no Python-side scan; exact size statistics)."""
+    rows = list(rows)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    cols = ", ".join(f"c{i}" for i in range(len(schema.fields)))
+    values = ", ".join(
+        "(" + ", ".join(_sql_literal(r[i], f.dataType) for i, f in enumerate(schema.fields)) + ")" for r in rows
+    )
+    df = spark.sql(f"SELECT * FROM VALUES {values} AS t({cols})")
+    return df.select(*[F.col(f"c{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner", broadcast_right: bool = False) -> DataFrame:

@@ -35,6 +35,11 @@ _FILES = {
     "weight_config_check": ("weight_config_check", False),
     "activity_quality_report": ("activity_quality_report", False),
     "activity_intake": ("activity_intake", False),
+    "stream_member_scores": ("member_scores", True),
+    "stream_subject_totals": ("subject_totals", True),
+    "stream_daily_rollup_upsert": ("daily_member_code_rollup", False),
+    "stream_daily_code_counts": ("on_time_daily_code_counts", False),
+    "stream_late_row_quarantine": ("late_rows_after_allowance", False),
 }
 
 
