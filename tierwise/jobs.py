@@ -16,12 +16,13 @@ from tierwise.functions.columns import assign_tier
 from tierwise.operators import activity_reports as ar
 from tierwise.operators import kmeans
 from tierwise.operators import score_reports as sr
+from tierwise.operators import tiers
 from tierwise.operators.weights import resolve_weights, weight_config_check
 from tierwise.plans.engagement import ScoringRun
 from tierwise.plans.publish import PublishTargets, publish_run
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import join_on_keys, localize, work_dir
-from tierwise.sinks.jdbc import append_rows_jdbc
+from tierwise.sinks.jdbc import append_ranges_jdbc
 from tierwise.sources.tables import read_activity, read_brand_shards, read_weight_config, table_path
 from tierwise.subjects import (
     DEFAULT_BRAND_ID,
@@ -33,6 +34,11 @@ from tierwise.subjects import (
 )
 
 
+# Summary database used when the caller names none: an in-memory Derby
+# database inside this Spark process, visible to nothing else.
+LOCAL_SUMMARY_DB = "jdbc:derby:memory:tierwise_summary;create=true"
+
+
 def load_inputs(spark: SparkSession, tables_dir: str):
     """Activity and the raw weight configuration of a folder of tables."""
     activity = read_activity(spark, table_path(tables_dir, "member_activity"))
@@ -150,10 +156,18 @@ def subject_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_summary(
-    spark: SparkSession, tables_dir: str, brand_id: int = DEFAULT_BRAND_ID, sharding_id: int = DEFAULT_SHARDING_ID
+    spark: SparkSession,
+    tables_dir: str,
+    brand_id: int = DEFAULT_BRAND_ID,
+    sharding_id: int = DEFAULT_SHARDING_ID,
+    jdbc_url: str | None = None,
+    jdbc_table: str = "range_summary",
 ) -> DataFrame:
-    """The range summary row of every ok subject."""
-    return scoring_run(spark, tables_dir).range_rows(brand_id, sharding_id)
+    """The range summary row of every ok subject, appended to the summary
+    table (the in-process database unless ``jdbc_url`` names one)."""
+    rows = localize(scoring_run(spark, tables_dir).range_rows(brand_id, sharding_id))
+    append_ranges_jdbc(rows, jdbc_url or LOCAL_SUMMARY_DB, jdbc_table)
+    return rows
 
 
 def totals_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,21 +414,21 @@ def per_brand_range_summary(
     jdbc_url: str | None = None,
     jdbc_table: str = "range_summary",
 ) -> DataFrame:
-    """Range summary rows per subject and brand under the brand's shard;
-    appended to the summary table when ``jdbc_url`` is given."""
+    """Range summary rows per subject and brand under the brand's shard,
+    appended to the summary table (the in-process database unless
+    ``jdbc_url`` names one)."""
     run = scoring_run(spark, tables_dir, group_cols=("brandId",))
     rng = run.range_rows()
-    shards = _brands(spark, tables_dir).select(F.col("brandId").alias("_b"), "shardingId")
-    out = rng.join(F.broadcast(shards), F.col("brandId") == F.col("_b"), "left").select(
+    shards = _brands(spark, tables_dir).select(F.col("brandId").alias("_b"), F.col("shardingId").alias("_shard"))
+    out = rng.drop("ShardingId").join(F.broadcast(shards), F.col("BrandId") == F.col("_b"), "left").select(
         "ActType",
-        F.col("brandId").alias("BrandId"),
-        F.col("shardingId").alias("ShardingId"),
+        "BrandId",
+        F.col("_shard").alias("ShardingId"),
         "Rang",
         "maximum",
     )
     out = localize(out)
-    if jdbc_url:
-        append_rows_jdbc(out, jdbc_url, jdbc_table)
+    append_ranges_jdbc(out, jdbc_url or LOCAL_SUMMARY_DB, jdbc_table)
     return out
 
 
@@ -441,9 +455,6 @@ def tier_migration(spark: SparkSession, tables_dir: str, split: str = "2026-04-0
 
 # -- the publishing run -------------------------------------------------------
 
-# Summary database used when the caller names none: an in-memory Derby
-# database inside this Spark process, visible to nothing else.
-LOCAL_SUMMARY_DB = "jdbc:derby:memory:tierwise_summary;create=true"
 
 
 def engagement_run(
@@ -463,3 +474,30 @@ def engagement_run(
     activity, config = load_inputs(spark, tables_dir)
     targets = PublishTargets(out_dir or work_dir(spark, "run"), jdbc_url, jdbc_table)
     return publish_run(activity, config, targets, brand_id, sharding_id, run_id)
+
+
+# -- operator-level views -----------------------------------------------------
+
+
+def member_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and member: summed value and row count, before scoring."""
+    run = scoring_run(spark, tables_dir)
+    return run.members.select("classification", *MEMBER_KEYS, "freq", "rows")
+
+
+def score_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest score of every ok subject."""
+    return tiers.score_extent(scoring_run(spark, tables_dir).ok_scores)
+
+
+def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members in each tier of every ok subject."""
+    return tiers.tier_counts(scoring_run(spark, tables_dir).tiered())
+
+
+def kmeans_mllib_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five centres per ok subject fitted with Spark MLlib, best of three
+    seeds, numbered by ascending score."""
+    run = scoring_run(spark, tables_dir)
+    model = kmeans.kmeans_centers(run.ok_scores, method="mllib")
+    return model.centres_frame().select("classification", "cluster", "freq", "fraction")

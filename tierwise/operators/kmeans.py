@@ -334,3 +334,64 @@ def assign(scores: DataFrame, model: KMeansFit, start: int = 0, k: int = 5) -> D
     joined = join_on_keys(scores, arrays, model.keys, broadcast_right=True)
     near = nearest(F.col("freq"), F.col("fraction").cast("double"), F.col("cx"), F.col("cy"))
     return joined.withColumn("cluster", near["j"].cast("int")).drop("cx", "cy")
+
+
+MLLIB_SEEDS = (11, 23, 37)
+
+
+def fit_mllib(scores: DataFrame, keys, k: int = 5, seeds=MLLIB_SEEDS, max_iter: int = MAX_ROUNDS) -> KMeansFit:
+    """k-means per group with Spark MLlib (k-means|| seeding), keeping the
+    lowest-cost fit over ``seeds``; clusters are numbered by ascending
+    centre score, then freq. Closer to randomly restarted fits, but not
+    repeatable across partitionings. A group with fewer than k distinct
+    points is fitted with the fixed seeding instead, since MLlib would
+    return fewer than k centres."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    keys = list(keys)
+    spark = scores.sparkSession
+    points = keep(
+        distinct_points(scores, keys).select(*keys, "freq", F.col("fraction").cast("double").alias("fraction"), "n")
+    )
+    key_fields = [points.schema[c] for c in keys]
+    sizes = collect_small(points.groupBy(*keys).agg(F.count(F.lit(1)).alias("D")))
+    centres: dict = {}
+    rounds: dict = {}
+    small = [tuple(r[c] for c in keys) for r in sizes if r["D"] < k]
+    if small:
+        tiny = fit(_only_groups(points, keys, key_fields, small).withColumn("fraction", F.col("fraction")), keys, (k,))
+        centres.update(tiny.centres)
+        rounds.update(tiny.rounds)
+    assembler = VectorAssembler(inputCols=["freq", "fraction"], outputCol="features")
+    for r in sizes:
+        if r["D"] < k:
+            continue
+        g = tuple(r[c] for c in keys)
+        part = assembler.transform(_only_groups(points, keys, key_fields, [g]))
+        best = None
+        for seed in seeds:
+            model = KMeans(k=k, maxIter=max_iter, weightCol="n", seed=seed, featuresCol="features").fit(part)
+            cost = model.summary.trainingCost
+            if best is None or cost < best[0]:
+                best = (cost, model)
+        cs = sorted((float(c[0]), float(c[1])) for c in best[1].clusterCenters())
+        cs = sorted(cs, key=lambda c: (c[1], c[0]))
+        centres[(g, 0, k)] = cs
+        rounds[(g, 0, k)] = best[1].summary.numIter
+    return KMeansFit(spark, keys, key_fields, centres, rounds, points)
+
+
+def kmeans_centers(scores: DataFrame, k: int = 5, method: str = "lloyd", keys=("classification",)) -> KMeansFit:
+    """Fit k centres per group of member scores: ``"lloyd"`` with the fixed,
+    repeatable seeding, or ``"mllib"`` with Spark MLlib's k-means."""
+    if method == "lloyd":
+        return fit(scores, list(keys), ks=(k,))
+    if method == "mllib":
+        return fit_mllib(scores, list(keys), k)
+    raise ValueError(f"unknown k-means method {method!r}")
+
+
+def kmeans_assign(scores: DataFrame, centres: KMeansFit, k: int = 5) -> DataFrame:
+    """Members labelled with the nearest final centre of their group."""
+    return assign(scores, centres, start=0, k=k)

@@ -51,6 +51,14 @@ def weighted_activity(activity: DataFrame, factors: DataFrame, keep_cols=None) -
     return joined.select(*cols, *extra, F.col("classification"), value.alias("value"))
 
 
+def weight_activity(activity: DataFrame, weights: DataFrame) -> DataFrame:
+    """Weighted rows from activity and resolved weights (see
+    :func:`weighted_activity`)."""
+    from tierwise.operators.weights import code_factors
+
+    return weighted_activity(activity, code_factors(weights))
+
+
 def tag_subject(df: DataFrame, act_col: str = "actType") -> DataFrame:
     """Adds ``classification``, the subject code of each row's activity code
     (NULL for codes outside every subject)."""
@@ -143,3 +151,21 @@ def share_of_total(members: DataFrame, group_info: DataFrame, group_cols=()) ->
     info = group_info.select(*keys, "total", "scale", "post", "status")
     joined = join_on_keys(members, info, keys, broadcast_right=True)
     return joined.withColumn("fraction", share_score("freq", "total", "scale", "post"))
+
+
+# Subjects of the totals line, in order, with the factor each total is
+# multiplied by: vouchers (2) and profile completion (3) are printed times 100.
+TOTALS_LINE_FIELDS = ((2, 100.0), (4, 1.0), (3, 100.0), (1, 1.0))
+
+
+def totals_line(totals: DataFrame) -> DataFrame:
+    """One row, one column ``value``: the subject totals joined with
+    ``====`` in the order of :data:`TOTALS_LINE_FIELDS`, each as plain
+    decimal text; a subject without a total leaves its field empty."""
+    from tierwise.functions.columns import plain_decimal
+
+    fields = []
+    for code, factor in TOTALS_LINE_FIELDS:
+        total = F.max(F.when(F.col("classification") == code, F.col("total")))
+        fields.append(F.coalesce(plain_decimal(total * factor), F.lit("")))
+    return totals.agg(F.concat_ws("====", *fields).alias("value"))

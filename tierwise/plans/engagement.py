@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.functions.columns import assign_tier, plain_decimal, range_text
-from tierwise.operators import kmeans
+from tierwise.functions.columns import assign_tier
+from tierwise.operators import kmeans, tiers
 from tierwise.operators.scoring import (
     member_frequency,
     scoreable,
     share_of_total,
     subject_totals,
+    totals_line,
     weighted_activity,
     with_status,
 )
@@ -206,35 +207,16 @@ class ScoringRun:
         )
 
     def range_rows(self, brand_id=None, sharding_id=None, thresholds: DataFrame | None = None) -> DataFrame:
-        """Range summary per ok group: ActType (the subject), Rang text and
-        maximum score, plus BrandId and ShardingId when given."""
-        st = self.tier_stats(thresholds)
-        cols = [c for c in self.group_cols]
-        out = st.select(
-            *cols,
-            F.col("classification").cast("int").alias("ActType"),
-            range_text("min_score", "t_low", "t_high", "max_score", "tier1", "tier2", "tier3").alias("Rang"),
-            F.col("max_score").cast("long").alias("maximum"),
-        )
-        if brand_id is not None or sharding_id is not None:
-            out = out.select(
-                *cols,
-                "ActType",
-                F.lit(brand_id).cast("int").alias("BrandId"),
-                F.lit(sharding_id).cast("int").alias("ShardingId"),
-                "Rang",
-                "maximum",
-            )
-        return out
+        """Range summary per ok group: ActType (the subject), BrandId and
+        ShardingId as given, the Rang text and the maximum score; group
+        columns come first."""
+        th = thresholds if thresholds is not None else self.thresholds()
+        return tiers.range_summary(self.tiered(th), th, brand_id, sharding_id, keys=self.fit_keys)
 
     def totals_line(self) -> DataFrame:
-        """The totals text: subject 2 total times 100, subject 4, subject 3
-        times 100 and subject 1, joined with ``====``. A subject without a
-        total leaves its field empty."""
-        t = self.totals
-        total = {c: F.max(F.when(F.col("classification") == c, F.col("total"))) for c in (1, 2, 3, 4)}
-        fields = [total[2] * 100.0, total[4], total[3] * 100.0, total[1]]
-        return t.agg(F.concat_ws("====", *[F.coalesce(plain_decimal(f), F.lit("")) for f in fields]).alias("value"))
+        """The totals text of the run (see
+        :func:`tierwise.operators.scoring.totals_line`)."""
+        return totals_line(self.totals)
 
     def release(self):
         """Drop the persisted member table."""

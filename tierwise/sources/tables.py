@@ -83,6 +83,19 @@ def _load(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(source)
 
 
+def scan_activity(spark: SparkSession, table: str) -> DataFrame:
+    """The activity table from the catalog (by name) or from Parquet files
+    (by path), checked against its declared schema."""
+    return read_activity(spark, table)
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Registers ``df`` as the temporary view ``name`` and runs ``sql``
+    over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
 def read_activity(spark: SparkSession, source: str) -> DataFrame:
     """Activity facts: one row per member, activity code and day as landed."""
     return conform(_load(spark, source), schemas.ACTIVITY)
