@@ -3,8 +3,10 @@
 Activity files arriving in a landing folder are read with Structured
 Streaming (a file source with the declared activity schema). Every job keeps
 a checkpoint, so a stopped job resumes where it left off, and publishes
-through :class:`tierwise.streaming.store.VersionedTable`, whose per-batch
-versions make a replayed batch overwrite itself instead of counting twice.
+through the tables of :mod:`tierwise.streaming.store`, where a replayed
+batch overwrites what it wrote before instead of counting twice. Sums are
+added per batch (the batch's cost follows its size); snapshots and totals
+are replaced per batch.
 
 ``replay_in_load_order`` lands an existing activity table in ``loadTime``
 slices, which backfills these jobs with the table's history in arrival
@@ -26,7 +28,7 @@ from tierwise.operators.weights import code_factors, resolve_weights
 from tierwise.plans.engagement import ScoringRun
 from tierwise.session import collect_small, localize, work_dir
 from tierwise.sources.tables import read_activity, read_weight_config, table_path
-from tierwise.streaming.store import VersionedTable
+from tierwise.streaming.store import SummedTable, VersionedTable
 from tierwise.subjects import MEMBER_KEYS
 
 DEFAULT_ALLOWANCE_DAYS = 3
@@ -51,7 +53,7 @@ def replay_in_load_order(activity: DataFrame, landing_dir: str, slices: int = 4)
         part.write.mode("append").parquet(f"{landing_dir.rstrip('/')}/slice={i:05d}")
 
 
-def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Activity rows landing in ``landing_dir``, oldest files first."""
     return (
         spark.readStream.schema(schemas.ACTIVITY)
@@ -90,16 +92,19 @@ _MEMBER_SCHEMA = T.StructType(
 )
 
 
-def member_sums_stream(stream: DataFrame, weights: DataFrame, store: VersionedTable, checkpoint: str):
-    """Keeps per-member sums of a subject's weighted values in ``store``:
-    a streaming aggregation whose updated members replace their rows each
-    batch."""
-    weighted = weighted_activity(stream, localize(code_factors(weights)))
-    sums = member_frequency(weighted)
-    return (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: store.replace_rows(batch_id, df))
+def member_sums_stream(stream: DataFrame, weights: DataFrame, store: SummedTable, checkpoint: str):
+    """Keeps per-member sums of weighted values in ``store``: each batch's
+    rows are summed per subject and member and added to the stored sums."""
+    factors = localize(code_factors(weights))
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: store.add(batch_id, member_frequency(weighted_activity(df, factors)))
+    )
+
+
+def member_store(spark: SparkSession, base: str) -> SummedTable:
+    """Stored member sums: per subject and member, freq, rows, null_values."""
+    return SummedTable(
+        spark, f"{base}/members", _MEMBER_SCHEMA, ["classification", *MEMBER_KEYS], ["freq", "rows", "null_values"]
     )
 
 
@@ -107,7 +112,7 @@ def stream_member_scores(spark: SparkSession, tables_dir: str, base: str | None
     """Member sums kept current by the stream; scores from the stored sums."""
     base = base or work_dir(spark, "stream-scores")
     weights = _weights(spark, tables_dir)
-    store = VersionedTable(spark, f"{base}/members", _MEMBER_SCHEMA, ["classification", *MEMBER_KEYS])
+    store = member_store(spark, base)
     run_to_end(member_sums_stream(_landed(spark, tables_dir, base), weights, store, f"{base}/checkpoint"))
     run = ScoringRun.from_members(store.read(), weights)
     return run.scores.select(*MEMBER_KEYS, "classification", "freq", "fraction")
@@ -153,13 +158,12 @@ def stream_engagement_tiers(spark: SparkSession, tables_dir: str, base: str | No
     base = base or work_dir(spark, "stream-tiers")
     weights = _weights(spark, tables_dir)
     factors = localize(code_factors(weights))
-    members = VersionedTable(spark, f"{base}/members", _MEMBER_SCHEMA, ["classification", *MEMBER_KEYS])
+    members = member_store(spark, base)
     snapshot = VersionedTable(spark, f"{base}/snapshot", schemas.MEMBER_RESULT, ["classification", *MEMBER_KEYS])
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        delta = member_frequency(weighted_activity(df, factors))
-        members.add(batch_id, delta, ["freq", "rows", "null_values"])
-        run = ScoringRun.from_members(members.latest_before(batch_id + 1), weights)
+        members.add(batch_id, member_frequency(weighted_activity(df, factors)))
+        run = ScoringRun.from_members(members.read(batch_id), weights)
         snapshot.replace_all(batch_id, run.results())
         run.release()
 
@@ -184,12 +188,19 @@ def _on_time(allowance_days: int):
     return F.col("loadTime") < close
 
 
+def counts_store(spark: SparkSession, base: str) -> SummedTable:
+    """Stored on-time daily counts per activity code."""
+    return SummedTable(
+        spark, f"{base}/daily_counts", _COUNTS_SCHEMA, ["statDate", "actType"], ["rows", "sum_count", "counted"]
+    )
+
+
 def daily_counts_stream(stream: DataFrame, base: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS):
     """Daily counts per activity code from on-time rows; late rows go to the
     quarantine table; a day is emitted to ``closed`` once the stream's
     progress in ``loadTime`` has passed its allowance."""
     spark = stream.sparkSession
-    counts = VersionedTable(spark, f"{base}/daily_counts", _COUNTS_SCHEMA, ["statDate", "actType"])
+    counts = counts_store(spark, base)
     progress = VersionedTable(spark, f"{base}/progress", T.StructType([T.StructField("loadTime", T.TimestampNTZType())]), [])
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
@@ -205,7 +216,7 @@ def daily_counts_stream(stream: DataFrame, base: str, allowance_days: int = DEFA
                 F.count("count").alias("counted"),
             )
         )
-        counts.add(batch_id, delta, ["rows", "sum_count", "counted"])
+        counts.add(batch_id, delta)
         before = collect_small(progress.latest_before(batch_id))
         prev = before[0]["loadTime"] if before else None
         seen = df.agg(F.max("loadTime").alias("loadTime"))
@@ -218,7 +229,7 @@ def daily_counts_stream(stream: DataFrame, base: str, allowance_days: int = DEFA
             window = close <= F.lit(now)
             if prev is not None:
                 window = window & (close > F.lit(prev))
-            counts.latest_before(batch_id + 1).where(window).write.mode("overwrite").parquet(
+            counts.read(batch_id).where(window).write.mode("overwrite").parquet(
                 f"{base}/closed/batch={batch_id:020d}"
             )
 
@@ -231,7 +242,7 @@ def stream_daily_code_counts(
     """Final daily counts per activity code over the on-time rows."""
     base = base or work_dir(spark, "stream-daily")
     run_to_end(daily_counts_stream(_landed(spark, tables_dir, base), base, allowance_days))
-    counts = VersionedTable(spark, f"{base}/daily_counts", _COUNTS_SCHEMA, ["statDate", "actType"]).read()
+    counts = counts_store(spark, base).read()
     return counts.select(
         "statDate",
         "actType",
@@ -261,16 +272,21 @@ _ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def rollup_stream(stream: DataFrame, store: VersionedTable, checkpoint: str):
+def rollup_stream(stream: DataFrame, store: SummedTable, checkpoint: str):
     """Merges each batch's per member, code and day sums into ``store``."""
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: store.add(batch_id, daily_member_code_rollup(df), ["count", "rows"])
+        lambda df, batch_id: store.add(batch_id, daily_member_code_rollup(df))
     )
 
 
+def rollup_store(spark: SparkSession, base: str) -> SummedTable:
+    """The stored daily rollup per member, activity code and day."""
+    return SummedTable(spark, f"{base}/rollup", _ROLLUP_SCHEMA, [*MEMBER_KEYS, "actType", "statDate"], ["count", "rows"])
+
+
 def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """The stored daily rollup after the whole table has streamed."""
     base = base or work_dir(spark, "stream-rollup")
-    store = VersionedTable(spark, f"{base}/rollup", _ROLLUP_SCHEMA, [*MEMBER_KEYS, "actType", "statDate"])
+    store = rollup_store(spark, base)
     run_to_end(rollup_stream(_landed(spark, tables_dir, base), store, f"{base}/checkpoint"))
     return store.read()

@@ -1,10 +1,12 @@
-"""A keyed table updated by each micro-batch of a stream.
-
-Every batch writes a complete new version ``v=<batch id>`` built from the
-latest committed version with a lower batch id, then records the commit in
-an append-only log. A batch that runs again after a restart rebuilds the
-same version from the same predecessor and overwrites it, so rows are never
-counted twice; readers only see committed versions.
+"""Tables that streaming micro-batches publish into.
+
+``VersionedTable`` holds small results that are replaced whole by every
+batch (a member snapshot, running totals): each batch writes version
+``v=<batch id>`` and records it in an append-only commit log; readers see the
+latest committed version. ``SummedTable`` holds keyed sums that batches add
+to: each batch writes only its own delta, and a compacted base is written
+every few batches. In both, a batch that runs again after a restart
+rewrites exactly what it wrote before, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.session import collect_small, join_on_keys
+from tierwise.session import collect_small
 
 _LOG_SCHEMA = "batch_id long"
 
@@ -29,16 +31,19 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self._known: set | None = None
 
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/v={batch_id:020d}"
 
     def committed(self) -> list[int]:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return []
-        return sorted({r["batch_id"] for r in collect_small(log)})
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
+                self._known = {r["batch_id"] for r in collect_small(log)}
+            except AnalysisException:
+                self._known = set()
+        return sorted(self._known)
 
     def latest_before(self, batch_id: int | None = None) -> DataFrame:
         """The latest committed version (with a batch id below ``batch_id``)."""
@@ -60,28 +65,89 @@ class VersionedTable:
             self.spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
                 f"{self.path}/_commits"
             )
+            self._known.add(batch_id)
 
-    def add(self, batch_id: int, delta: DataFrame, sum_cols) -> None:
-        """Merge ``delta`` into the table: existing keys have ``sum_cols``
-        increased, new keys are inserted."""
-        sum_cols = list(sum_cols)
-
-        def build(prev: DataFrame) -> DataFrame:
-            both = prev.unionByName(delta.select(*prev.columns))
-            return both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in sum_cols])
-
-        self.write_version(batch_id, build)
+    def replace_all(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.write_version(batch_id, lambda prev: rows)
 
-    def replace_rows(self, batch_id: int, rows: DataFrame) -> None:
-        """Upsert ``rows``: keys present in ``rows`` take its values, other
-        keys keep theirs."""
 
-        def build(prev: DataFrame) -> DataFrame:
-            kept = join_on_keys(prev, rows.select(*self.keys), self.keys, how="left_anti")
-            return kept.unionByName(rows.select(*prev.columns))
+class SummedTable:
+    """A keyed table whose value columns only ever grow by addition, such
+    as member sums or daily counts, kept as a compacted base plus one delta
+    folder per micro-batch.
 
-        self.write_version(batch_id, build)
+    A batch writes only its own aggregated delta (``delta/batch=<id>``), so
+    its cost follows the batch, not the table. Readers sum the base and the
+    later deltas by key. Every ``compact_every`` batches the current state
+    is written as a new base. A replayed batch rewrites the same delta, so
+    nothing is counted twice.
+    """
 
-    def replace_all(self, batch_id: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.write_version(batch_id, lambda prev: rows)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys, sum_cols, compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.sum_cols = list(sum_cols)
+        self.compact_every = compact_every
+        self._known: set | None = None
+
+    def _log(self) -> list:
+        # The log is read once per table object; a stream has one writer,
+        # which records its own commits in the cached copy as it goes.
+        if self._known is None:
+            try:
+                log = self.spark.read.schema("kind string, batch_id long").parquet(f"{self.path}/_commits")
+                self._known = {(r["kind"], r["batch_id"]) for r in collect_small(log)}
+            except AnalysisException:
+                self._known = set()
+        return sorted(self._known, key=lambda x: (x[1], x[0]))
+
+    def _commit(self, kind: str, batch_id: int) -> None:
+        if (kind, batch_id) in self._log():
+            return
+        self.spark.createDataFrame([(kind, batch_id)], "kind string, batch_id long").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.path}/_commits")
+        self._known.add((kind, batch_id))
+
+    def _base_path(self, batch_id: int) -> str:
+        return f"{self.path}/base/batch={batch_id:020d}"
+
+    def _delta_path(self, batch_id: int) -> str:
+        return f"{self.path}/delta/batch={batch_id:020d}"
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table as of batch ``upto`` (the latest when None)."""
+        log = [(k, b) for k, b in self._log() if upto is None or b <= upto]
+        bases = [b for k, b in log if k == "base"]
+        base_id = bases[-1] if bases else -1
+        parts = [self.spark.read.schema(self.schema).parquet(self._base_path(base_id))] if bases else []
+        parts += [
+            self.spark.read.schema(self.schema).parquet(self._delta_path(b)) for k, b in log if k == "delta" and b > base_id
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        both = parts[0]
+        for p in parts[1:]:
+            both = both.unionByName(p)
+        return both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sum_cols]).select(
+            *[f.name for f in self.schema.fields]
+        )
+
+    def add(self, batch_id: int, delta: DataFrame) -> None:
+        """Add a batch's rows (summed by key first)."""
+        agg = delta.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sum_cols])
+        agg.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._delta_path(batch_id))
+        self._commit("delta", batch_id)
+        log = self._log()
+        last_base = max([b for k, b in log if k == "base"], default=-1)
+        pending = [b for k, b in log if k == "delta" and b > last_base]
+        if len(pending) >= self.compact_every:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the state as of ``batch_id`` as a new base."""
+        self.read(batch_id).write.mode("overwrite").parquet(self._base_path(batch_id))
+        self._commit("base", batch_id)
