@@ -114,27 +114,66 @@ def totals_from_rows(weighted: DataFrame, group_cols=()) -> DataFrame:
     )
 
 
-def with_status(totals: DataFrame) -> DataFrame:
-    """Adds ``status`` to per-group totals that carry the subject parameters
-    (``null_weight`` among them).
-
-    The status is the first that applies: empty, null_weight, zero_total,
-    too_few_members, else ok. Subjects without rows may appear with NULL
-    totals and members (left-joined from the subject list); their member
-    count becomes 0.
+def subject_status(rows, total, members, post, null_weight) -> str:
+    """The status of one group and subject, the first that applies: empty
+    (no rows), null_weight (a weight it uses is NULL), zero_total,
+    too_few_members (fewer than five), else ok."""
+    if not rows:
+        return STATUS_EMPTY
+    if null_weight:
+        return STATUS_NULL_WEIGHT
+    if total == 0:
+        return STATUS_ZERO_TOTAL
+    if (members or 0) < MIN_MEMBERS:
+        return STATUS_TOO_FEW
+    return STATUS_OK
+
+
+def with_status(totals: DataFrame, params: DataFrame, group_cols=(), all_subjects: bool = False) -> DataFrame:
+    """Per group and subject: totals, subject parameters and ``status``.
+
+    Both inputs are small (one row per group and subject), so the status is
+    worked out on the driver and returned as a local table. With
+    ``all_subjects`` every subject appears, as empty when it has no rows.
+    ``members`` is reported as the number of scored members: 0 when the
+    subject gets no scores (NULL or zero total, NULL post weight).
     """
-    members = F.coalesce(F.col("members"), F.lit(0))
-    status = (
-        F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit(STATUS_EMPTY))
-        .when(F.col("null_weight"), F.lit(STATUS_NULL_WEIGHT))
-        .when(F.col("total") == 0, F.lit(STATUS_ZERO_TOTAL))
-        .when(members < MIN_MEMBERS, F.lit(STATUS_TOO_FEW))
-        .otherwise(F.lit(STATUS_OK))
+    from tierwise.session import collect_small, local_frame
+    from pyspark.sql import types as T
+
+    pkeys = [c for c in ("scenario",) if c in params.columns]
+    par = {tuple(r[k] for k in pkeys) + (r["classification"],): r for r in collect_small(params)}
+    tot = {tuple(r[k] for k in group_cols) + (r["classification"],): r for r in collect_small(totals)}
+    if all_subjects and not group_cols:
+        for s in SUBJECTS:
+            tot.setdefault((s.code,), None)
+    out = []
+    for key, t in sorted(tot.items(), key=lambda kv: repr(kv[0])):
+        group = key[:-1]
+        code = key[-1]
+        scen = tuple(group[list(group_cols).index(k)] for k in pkeys)
+        p = par[scen + (code,)]
+        rows = t["rows"] if t else 0
+        total = t["total"] if t else None
+        members = t["members"] if t else 0
+        status = subject_status(rows, total, members, p["post"], p["null_weight"])
+        scored = total is not None and total != 0 and p["post"] is not None
+        out.append((*group, code, total, rows or 0, members if scored else 0, p["scale"], p["post"], p["null_weight"], status))
+    key_fields = [f for f in totals.schema.fields if f.name in group_cols]
+    schema = T.StructType(
+        [
+            *key_fields,
+            T.StructField("classification", T.IntegerType()),
+            T.StructField("total", T.DoubleType()),
+            T.StructField("rows", T.LongType()),
+            T.StructField("members", T.LongType()),
+            T.StructField("scale", T.DoubleType()),
+            T.StructField("post", T.DoubleType()),
+            T.StructField("null_weight", T.BooleanType()),
+            T.StructField("status", T.StringType()),
+        ]
     )
-    out = totals.withColumn("members", members.cast("long")).withColumn("status", status)
-    # Members are reported as scored: none when the subject gets no scores.
-    scored = F.col("total").isNotNull() & (F.col("total") != 0) & F.col("post").isNotNull()
-    return out.withColumn("members", F.when(scored, F.col("members")).otherwise(F.lit(0)).cast("long"))
+    return local_frame(totals.sparkSession, out, schema)
 
 
 def scoreable(status: DataFrame) -> DataFrame:

@@ -134,15 +134,7 @@ class ScoringRun:
         """Per group and subject: totals, parameters and status. Without
         groups, all four subjects appear, with status empty where they have
         no rows."""
-        totals = self.totals
-        if not self.group_cols:
-            subjects = local_frame(
-                self.spark, [(s.code,) for s in SUBJECTS], T.StructType([T.StructField("classification", T.IntegerType())])
-            )
-            totals = subjects.join(totals, "classification", "left")
-        params = self.params
-        pkeys = [c for c in ("scenario",) if c in params.columns] + ["classification"]
-        return localize(with_status(totals.join(F.broadcast(params), pkeys, "left")))
+        return with_status(self.totals, self.params, self.group_cols, all_subjects=not self.group_cols)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -154,10 +146,15 @@ class ScoringRun:
         """Members of groups whose status is ok."""
         return self.scores.where(F.col("status") == STATUS_OK)
 
+    def ok_member_counts(self) -> dict:
+        """Members per ok group, an upper bound on its distinct points."""
+        rows = self.status.where(F.col("status") == STATUS_OK).collect()
+        return {tuple(r[k] for k in self.fit_keys): r["members"] for r in rows}
+
     @cached_property
     def fit(self) -> kmeans.KMeansFit:
         """The fixed-seed k-means fit of every ok group."""
-        return kmeans.fit(self.ok_scores, self.fit_keys, ks=(K_CLUSTERS,), starts=1)
+        return kmeans.fit(self.ok_scores, self.fit_keys, ks=(K_CLUSTERS,), starts=1, bounds=self.ok_member_counts())
 
     def centres(self, model: kmeans.KMeansFit | None = None) -> DataFrame:
         """One row per ok group and cluster: the final centre."""
