@@ -183,7 +183,9 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return localize(read_brand_shards(spark, table_path(tables_dir, "brand_shards")))
+    # Joins against the brand dimension are left to Spark's size check,
+    # which broadcasts it while it is small and shuffles otherwise.
+    return read_brand_shards(spark, table_path(tables_dir, "brand_shards"))
 
 
 def activity_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +422,7 @@ def per_brand_range_summary(
     run = scoring_run(spark, tables_dir, group_cols=("brandId",))
     rng = run.range_rows()
     shards = _brands(spark, tables_dir).select(F.col("brandId").alias("_b"), F.col("shardingId").alias("_shard"))
-    out = rng.drop("ShardingId").join(F.broadcast(shards), F.col("BrandId") == F.col("_b"), "left").select(
+    out = rng.drop("ShardingId").join(shards, F.col("BrandId") == F.col("_b"), "left").select(
         "ActType",
         "BrandId",
         F.col("_shard").alias("ShardingId"),

@@ -60,7 +60,7 @@ def quality_report(activity: DataFrame, brands: DataFrame) -> DataFrame:
     """
     listed = brands.select(F.col("brandId").alias("_listed")).distinct()
     rows = activity.groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = rows.join(F.broadcast(listed), F.col("brandId") == F.col("_listed"), "left")
+    rows = rows.join(listed, F.col("brandId") == F.col("_listed"), "left")
     c = F.col("_copies")
 
     def failing(cond: Column) -> Column:

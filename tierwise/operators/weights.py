@@ -33,15 +33,41 @@ def latest_entries(config: DataFrame, order_col: str = "Id") -> DataFrame:
     )
 
 
-def resolve_weights(config: DataFrame, order_col: str = "Id", overrides: dict | None = None) -> DataFrame:
+class ConflictingWeights(ValueError):
+    """Repeated configuration keys disagree and no column orders them."""
+
+
+def resolve_weights(config: DataFrame, order_col: str | None = "Id", overrides: dict | None = None) -> DataFrame:
     """Subject, Type, Weight, found for the nine required keys.
 
-    ``overrides`` maps ``(Subject, Type)`` to a candidate weight that replaces
-    the configured one for that key only (used for what-if runs).
+    The entry with the highest ``order_col`` wins. Without an order column a
+    repeated key is accepted only when all its entries agree; otherwise
+    :class:`ConflictingWeights` is raised. ``overrides`` maps
+    ``(Subject, Type)`` to a candidate weight that replaces the configured
+    one for that key only (used for what-if runs).
     """
     spark = config.sparkSession
     subjects = sorted({s for s, _ in REQUIRED_WEIGHT_KEYS})
-    latest = latest_entries(config.where(F.col("Subject").isin(subjects)), order_col)
+    wanted = config.where(F.col("Subject").isin(subjects))
+    if order_col is None:
+        per_key = wanted.groupBy("Subject", "Type").agg(
+            F.count_distinct("Weight").alias("_values"),
+            F.max(F.col("Weight").isNull()).alias("_null"),
+            F.first("Weight", ignorenulls=True).alias("Weight"),
+            F.count(F.lit(1)).alias("entries"),
+        )
+        rows = collect_small(per_key)
+        clash = [
+            (r["Subject"], r["Type"]) for r in rows
+            if (r["Subject"], r["Type"]) in REQUIRED_WEIGHT_KEYS and (r["_values"] > 1 or (r["_null"] and r["_values"] > 0))
+        ]
+        if clash:
+            raise ConflictingWeights(f"conflicting weights for {sorted(clash)} and no order column")
+        latest = per_key.select(
+            "Subject", "Type", F.when(F.col("_null"), F.lit(None).cast("double")).otherwise(F.col("Weight")).alias("Weight"), "entries"
+        )
+    else:
+        latest = latest_entries(wanted, order_col)
     resolved = (
         required_keys(spark)
         .join(latest, ["Subject", "Type"], "left")

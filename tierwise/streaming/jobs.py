@@ -36,7 +36,10 @@ DEFAULT_ALLOWANCE_DAYS = 3
 
 def replay_in_load_order(activity: DataFrame, landing_dir: str, slices: int = 4) -> None:
     """Write ``activity`` into ``landing_dir`` as ``slices`` successive
-    batches of files, each holding the next range of ``loadTime``."""
+    batches of files, each holding the next range of ``loadTime``. Each
+    slice is a filtered write; the range filter on ``loadTime`` reaches the
+    Parquet scan, so a table stored roughly in load order is read about once
+    in total rather than once per slice."""
     if slices < 1:
         raise ValueError("slices must be at least 1")
     levels = [i / slices for i in range(1, slices)]
