@@ -133,3 +133,12 @@ def test_grouped_run_scores_each_brand_alone(spark):
     # Brand 61 alone: member 6 holds 6/21 of the brand's total.
     assert by_brand[6] == int((6 / 21) * 1_000_000 * 0.5)
     assert pooled[6] == int((6 / 231) * 1_000_000 * 0.5)
+
+
+def test_results_survive_repartitioning(spark, data_root):
+    from tierwise.jobs import load_inputs
+
+    activity, config = load_inputs(spark, f"{data_root}/sf0.001")
+    a = ScoringRun(activity, resolve_weights(config)).results()
+    b = ScoringRun(activity.repartition(7, "statDate"), resolve_weights(config)).results()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
