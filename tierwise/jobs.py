@@ -18,6 +18,7 @@ from tierwise.operators import kmeans
 from tierwise.operators import score_reports as sr
 from tierwise.operators import tiers
 from tierwise.operators.weights import resolve_weights, weight_config_check
+from tierwise.plans import engagement as presets
 from tierwise.plans.engagement import ScoringRun
 from tierwise.plans.publish import PublishTargets, publish_run
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
@@ -123,26 +124,25 @@ def tier_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_run(spark, tables_dir).thresholds()
 
 
-def _subject_tiers(code: int):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        run = scoring_run(spark, tables_dir)
-        return run.results().where(F.col("classification") == code)
+def voucher_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members tiered low, medium or high by points redeemed for vouchers
+    (subject 2)."""
+    return presets.voucher_tiers(*load_inputs(spark, tables_dir))
 
-    return job
 
+def game_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members tiered by interactive games (subject 4)."""
+    return presets.game_tiers(*load_inputs(spark, tables_dir))
 
-voucher_tiers = _subject_tiers(2)
-voucher_tiers.__name__ = "voucher_tiers"
-voucher_tiers.__doc__ = "Members tiered low, medium or high by points redeemed for vouchers (subject 2)."
-game_tiers = _subject_tiers(4)
-game_tiers.__name__ = "game_tiers"
-game_tiers.__doc__ = "Members tiered by interactive games (subject 4)."
-profile_tiers = _subject_tiers(3)
-profile_tiers.__name__ = "profile_tiers"
-profile_tiers.__doc__ = "Members tiered by profile completion (subject 3)."
-review_invite_tiers = _subject_tiers(1)
-review_invite_tiers.__name__ = "review_invite_tiers"
-review_invite_tiers.__doc__ = "Members tiered by order reviews and invitations (subject 1)."
+
+def profile_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members tiered by profile completion (subject 3)."""
+    return presets.profile_tiers(*load_inputs(spark, tables_dir))
+
+
+def review_invite_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members tiered by order reviews and invitations (subject 1)."""
+    return presets.review_invite_tiers(*load_inputs(spark, tables_dir))
 
 
 def all_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:

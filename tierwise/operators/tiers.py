@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.columns import assign_tier, range_text
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import join_on_keys
-from tierwise.subjects import HIGH_CUT_RANK, LOW_CUT_RANK
+from tierwise.subjects import DEFAULT_BRAND_ID, DEFAULT_SHARDING_ID, HIGH_CUT_RANK, LOW_CUT_RANK
 
 
 def project_features(scores: DataFrame, keys=("classification",)) -> DataFrame:
@@ -58,7 +58,13 @@ def tier_counts(tiers: DataFrame, keys=("classification",)) -> DataFrame:
     )
 
 
-def range_summary(tiers: DataFrame, thresholds: DataFrame, brand_id=None, sharding_id=None, keys=("classification",)) -> DataFrame:
+def range_summary(
+    tiers: DataFrame,
+    thresholds: DataFrame,
+    brand_id=DEFAULT_BRAND_ID,
+    sharding_id=DEFAULT_SHARDING_ID,
+    keys=("classification",),
+) -> DataFrame:
     """One summary row per group: the subject as ``ActType``, the brand and
     shard given (the group's own brand when brands are groups), the ``Rang``
     text of score ranges and tier sizes, and the largest score as

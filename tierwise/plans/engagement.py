@@ -37,6 +37,8 @@ from tierwise.operators.weights import code_factors, subject_parameters
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import join_on_keys, keep, local_frame, localize
 from tierwise.subjects import (
+    DEFAULT_BRAND_ID,
+    DEFAULT_SHARDING_ID,
     HIGH_CUT_RANK,
     K_CLUSTERS,
     LOW_CUT_RANK,
@@ -203,7 +205,7 @@ class ScoringRun:
             F.count_if(F.col("clu_category") == 3).alias("tier3"),
         )
 
-    def range_rows(self, brand_id=None, sharding_id=None, thresholds: DataFrame | None = None) -> DataFrame:
+    def range_rows(self, brand_id=DEFAULT_BRAND_ID, sharding_id=DEFAULT_SHARDING_ID, thresholds: DataFrame | None = None) -> DataFrame:
         """Range summary per ok group: ActType (the subject), BrandId and
         ShardingId as given, the Rang text and the maximum score; group
         columns come first."""
@@ -219,3 +221,32 @@ class ScoringRun:
         """Drop the persisted member table."""
         if "members" in self.__dict__:
             self.members.unpersist()
+
+
+def subject_tiers(activity: DataFrame, config: DataFrame, code: int) -> DataFrame:
+    """The member results of one subject from activity rows and the raw
+    weight configuration; empty when the subject is not ok."""
+    from tierwise.operators.weights import resolve_weights
+
+    run = ScoringRun(activity, resolve_weights(config))
+    return run.results().where(F.col("classification") == code)
+
+
+def voucher_tiers(activity: DataFrame, config: DataFrame) -> DataFrame:
+    """Members tiered by points redeemed for vouchers (subject 2)."""
+    return subject_tiers(activity, config, 2)
+
+
+def game_tiers(activity: DataFrame, config: DataFrame) -> DataFrame:
+    """Members tiered by interactive games (subject 4)."""
+    return subject_tiers(activity, config, 4)
+
+
+def profile_tiers(activity: DataFrame, config: DataFrame) -> DataFrame:
+    """Members tiered by profile completion (subject 3)."""
+    return subject_tiers(activity, config, 3)
+
+
+def review_invite_tiers(activity: DataFrame, config: DataFrame) -> DataFrame:
+    """Members tiered by order reviews and invitations (subject 1)."""
+    return subject_tiers(activity, config, 1)
