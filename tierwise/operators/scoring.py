@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierwise.functions.columns import round_value, share_score
 from tierwise.session import join_on_keys
@@ -129,51 +130,41 @@ def subject_status(rows, total, members, post, null_weight) -> str:
     return STATUS_OK
 
 
-def with_status(totals: DataFrame, params: DataFrame, group_cols=(), all_subjects: bool = False) -> DataFrame:
-    """Per group and subject: totals, subject parameters and ``status``.
-
-    Both inputs are small (one row per group and subject), so the status is
-    worked out on the driver and returned as a local table. With
-    ``all_subjects`` every subject appears, as empty when it has no rows.
-    ``members`` is reported as the number of scored members: 0 when the
-    subject gets no scores (NULL or zero total, NULL post weight).
-    """
-    from tierwise.session import collect_small, local_frame
-    from pyspark.sql import types as T
-
-    pkeys = [c for c in ("scenario",) if c in params.columns]
-    par = {tuple(r[k] for k in pkeys) + (r["classification"],): r for r in collect_small(params)}
-    tot = {tuple(r[k] for k in group_cols) + (r["classification"],): r for r in collect_small(totals)}
+STATUS_SCHEMA_FIELDS = [
+    T.StructField("classification", T.IntegerType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("members", T.LongType()),
+    T.StructField("scale", T.DoubleType()),
+    T.StructField("post", T.DoubleType()),
+    T.StructField("null_weight", T.BooleanType()),
+    T.StructField("status", T.StringType()),
+]
+
+
+def status_rows(totals_rows, param_rows: dict, group_cols=(), all_subjects: bool = False, scenario_col=None) -> list:
+    """Status rows (group values, then the fields of
+    :data:`STATUS_SCHEMA_FIELDS`) from collected totals rows and subject
+    parameters keyed by ``(scenario, classification)`` (scenario None when
+    there is only one). With ``all_subjects`` every subject appears, as
+    empty when it has no rows. ``members`` is the number of scored members:
+    0 when the subject gets no scores (NULL or zero total, NULL post)."""
+    tot = {tuple(r[k] for k in group_cols) + (r["classification"],): r for r in totals_rows}
     if all_subjects and not group_cols:
         for s in SUBJECTS:
             tot.setdefault((s.code,), None)
     out = []
     for key, t in sorted(tot.items(), key=lambda kv: repr(kv[0])):
-        group = key[:-1]
-        code = key[-1]
-        scen = tuple(group[list(group_cols).index(k)] for k in pkeys)
-        p = par[scen + (code,)]
+        group, code = key[:-1], key[-1]
+        scen = group[list(group_cols).index(scenario_col)] if scenario_col else None
+        scale, post, null_weight = param_rows[(scen, code)]
         rows = t["rows"] if t else 0
         total = t["total"] if t else None
         members = t["members"] if t else 0
-        status = subject_status(rows, total, members, p["post"], p["null_weight"])
-        scored = total is not None and total != 0 and p["post"] is not None
-        out.append((*group, code, total, rows or 0, members if scored else 0, p["scale"], p["post"], p["null_weight"], status))
-    key_fields = [f for f in totals.schema.fields if f.name in group_cols]
-    schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("classification", T.IntegerType()),
-            T.StructField("total", T.DoubleType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("members", T.LongType()),
-            T.StructField("scale", T.DoubleType()),
-            T.StructField("post", T.DoubleType()),
-            T.StructField("null_weight", T.BooleanType()),
-            T.StructField("status", T.StringType()),
-        ]
-    )
-    return local_frame(totals.sparkSession, out, schema)
+        status = subject_status(rows, total, members, post, null_weight)
+        scored = total is not None and total != 0 and post is not None
+        out.append((*group, code, total, rows or 0, members if scored else 0, scale, post, null_weight, status))
+    return out
 
 
 def scoreable(status: DataFrame) -> DataFrame:

@@ -137,13 +137,33 @@ def weight_config_check(config: DataFrame, order_col: str = "Id") -> DataFrame:
     return out.withColumn("issue", issue)
 
 
-def _weight_map(weights: DataFrame) -> dict:
-    """The resolved weights (at most one row per required key) as a dict."""
+def weight_map(weights: DataFrame) -> dict:
+    """The resolved weights (at most one row per required key) as a dict
+    ``{(Subject, Type): Weight}``; one small collect."""
     rows = collect_small(weights.select("Subject", "Type", "Weight"), 10_000)
     return {(r["Subject"], r["Type"]): r["Weight"] for r in rows}
 
 
-_FACTORS_SCHEMA = T.StructType(
+def factor_rows(wmap: dict) -> list:
+    """(actType, classification, factor, rounded) for every scored code."""
+    rows = []
+    for act, subject, ws, wt, rounded in code_rules():
+        factor = 1.0 if wt is None else wmap.get((ws, wt), 0.0)
+        rows.append((act, subject, factor, rounded))
+    return rows
+
+
+def parameter_rows(wmap: dict) -> list:
+    """(classification, scale, post, null_weight) for every subject."""
+    rows = []
+    for s in SUBJECTS:
+        post = 1.0 if s.post_weight is None else wmap.get(s.post_weight, 0.0)
+        null_weight = any(k in wmap and wmap[k] is None for k in s.weight_keys)
+        rows.append((s.code, float(s.scale), post, null_weight))
+    return rows
+
+
+FACTORS_SCHEMA = T.StructType(
     [
         T.StructField("actType", T.IntegerType()),
         T.StructField("classification", T.IntegerType()),
@@ -152,7 +172,7 @@ _FACTORS_SCHEMA = T.StructType(
     ]
 )
 
-_PARAMS_SCHEMA = T.StructType(
+PARAMS_SCHEMA = T.StructType(
     [
         T.StructField("classification", T.IntegerType()),
         T.StructField("scale", T.DoubleType()),
@@ -168,21 +188,10 @@ def code_factors(weights: DataFrame) -> DataFrame:
     which may be NULL) and whether its values are rounded. At most eleven
     rows, built on the driver from the resolved weights and broadcast to the
     activity scan."""
-    w = _weight_map(weights)
-    rows = []
-    for act, subject, ws, wt, rounded in code_rules():
-        factor = 1.0 if wt is None else w.get((ws, wt), 0.0)
-        rows.append((act, subject, factor, rounded))
-    return local_frame(weights.sparkSession, rows, _FACTORS_SCHEMA)
+    return local_frame(weights.sparkSession, factor_rows(weight_map(weights)), FACTORS_SCHEMA)
 
 
 def subject_parameters(weights: DataFrame) -> DataFrame:
     """One row per subject: scale, post weight (1.0 when the subject has
     none) and whether any weight the subject uses resolves to NULL."""
-    w = _weight_map(weights)
-    rows = []
-    for s in SUBJECTS:
-        post = 1.0 if s.post_weight is None else w.get(s.post_weight, 0.0)
-        null_weight = any(k in w and w[k] is None for k in s.weight_keys)
-        rows.append((s.code, float(s.scale), post, null_weight))
-    return local_frame(weights.sparkSession, rows, _PARAMS_SCHEMA)
+    return local_frame(weights.sparkSession, parameter_rows(weight_map(weights)), PARAMS_SCHEMA)

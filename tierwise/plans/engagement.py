@@ -16,7 +16,7 @@ tiers and the reports all read it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +25,18 @@ from pyspark.sql import types as T
 from tierwise.functions.columns import assign_tier
 from tierwise.operators import kmeans, tiers
 from tierwise.operators.scoring import (
+    STATUS_SCHEMA_FIELDS,
     member_frequency,
     scoreable,
     share_of_total,
+    status_rows,
     subject_totals,
     totals_line,
     weighted_activity,
-    with_status,
 )
-from tierwise.operators.weights import code_factors, subject_parameters
+from tierwise.operators.weights import FACTORS_SCHEMA, PARAMS_SCHEMA, factor_rows, parameter_rows, weight_map
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
-from tierwise.session import join_on_keys, keep, local_frame, localize
+from tierwise.session import collect_small, join_on_keys, keep, local_frame
 from tierwise.subjects import (
     DEFAULT_BRAND_ID,
     DEFAULT_SHARDING_ID,
@@ -44,7 +45,6 @@ from tierwise.subjects import (
     LOW_CUT_RANK,
     MEMBER_KEYS,
     STATUS_OK,
-    SUBJECTS,
 )
 
 
@@ -77,10 +77,10 @@ class ScoringRun:
         if isinstance(self.weights, dict):
             if "scenario" not in self.group_cols:
                 self.group_cols = ("scenario", *self.group_cols)
-            self.weights = {label: localize(w) for label, w in self.weights.items()}
-        else:
             # One read of the configuration serves every later step.
-            self.weights = localize(self.weights)
+            self._wmaps = {label: weight_map(w) for label, w in self.weights.items()}
+        else:
+            self._wmaps = {None: weight_map(self.weights)}
 
     @classmethod
     def from_members(cls, members: DataFrame, weights, group_cols=()) -> "ScoringRun":
@@ -98,21 +98,31 @@ class ScoringRun:
         """Columns that identify one scored group and subject."""
         return [*self.group_cols, "classification"]
 
+    @property
+    def _scenario(self) -> bool:
+        return None not in self._wmaps
+
     @cached_property
     def factors(self) -> DataFrame:
         """Per activity code (and scenario): subject, factor, rounding."""
-        if isinstance(self.weights, dict):
-            parts = [code_factors(w).withColumn("scenario", F.lit(label)) for label, w in self.weights.items()]
-            return reduce(DataFrame.unionByName, parts)
-        return code_factors(self.weights)
+        if not self._scenario:
+            return local_frame(self.spark, factor_rows(self._wmaps[None]), FACTORS_SCHEMA)
+        rows = [(*r, label) for label, wm in self._wmaps.items() for r in factor_rows(wm)]
+        schema = T.StructType([*FACTORS_SCHEMA.fields, T.StructField("scenario", T.StringType())])
+        return local_frame(self.spark, rows, schema)
+
+    @cached_property
+    def _param_rows(self) -> dict:
+        return {(label, r[0]): r[1:] for label, wm in self._wmaps.items() for r in parameter_rows(wm)}
 
     @cached_property
     def params(self) -> DataFrame:
         """Per subject (and scenario): scale, post weight, NULL-weight flag."""
-        if isinstance(self.weights, dict):
-            parts = [subject_parameters(w).withColumn("scenario", F.lit(label)) for label, w in self.weights.items()]
-            return reduce(DataFrame.unionByName, parts)
-        return subject_parameters(self.weights)
+        if not self._scenario:
+            return local_frame(self.spark, parameter_rows(self._wmaps[None]), PARAMS_SCHEMA)
+        rows = [(*r, label) for label, wm in self._wmaps.items() for r in parameter_rows(wm)]
+        schema = T.StructType([*PARAMS_SCHEMA.fields, T.StructField("scenario", T.StringType())])
+        return local_frame(self.spark, rows, schema)
 
     @cached_property
     def weighted(self) -> DataFrame:
@@ -126,17 +136,39 @@ class ScoringRun:
             return keep(self.member_table)
         return keep(member_frequency(self.weighted, _uniq(self.group_cols)))
 
+    @cached_property
+    def _totals_query(self) -> DataFrame:
+        return subject_totals(self.members, self.group_cols)
+
+    @cached_property
+    def _totals_rows(self) -> list:
+        return collect_small(self._totals_query)
+
     @cached_property
     def totals(self) -> DataFrame:
         """Per group and subject with rows: total, rows, members."""
-        return localize(subject_totals(self.members, self.group_cols))
+        return local_frame(self.spark, self._totals_rows, self._totals_query.schema)
+
+    @cached_property
+    def _status_rows(self) -> list:
+        return status_rows(
+            self._totals_rows,
+            self._param_rows,
+            self.group_cols,
+            all_subjects=not self.group_cols,
+            scenario_col="scenario" if self._scenario else None,
+        )
 
     @cached_property
     def status(self) -> DataFrame:
         """Per group and subject: totals, parameters and status. Without
         groups, all four subjects appear, with status empty where they have
         no rows."""
-        return with_status(self.totals, self.params, self.group_cols, all_subjects=not self.group_cols)
+        key_fields = [f for f in self._totals_query.schema.fields if f.name in self.group_cols]
+        schema = T.StructType(
+            [*key_fields, *STATUS_SCHEMA_FIELDS]
+        )
+        return local_frame(self.spark, self._status_rows, schema)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -150,8 +182,8 @@ class ScoringRun:
 
     def ok_member_counts(self) -> dict:
         """Members per ok group, an upper bound on its distinct points."""
-        rows = self.status.where(F.col("status") == STATUS_OK).collect()
-        return {tuple(r[k] for k in self.fit_keys): r["members"] for r in rows}
+        n = len(self.group_cols)
+        return {tuple(r[: n + 1]): r[n + 3] for r in self._status_rows if r[-1] == STATUS_OK}
 
     @cached_property
     def fit(self) -> kmeans.KMeansFit:
