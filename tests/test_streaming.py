@@ -87,3 +87,12 @@ def test_late_rows_are_kept_apart(spark, scratch):
     on_time = F.col("loadTime") < F.date_add("statDate", 3).cast("timestamp_ntz")
     assert late.count() == act.where(~on_time).count()
     assert counts.agg(F.sum("rows")).first()[0] == act.where(on_time).count()
+
+
+def test_streamed_tiers_end_equal_to_the_batch_run(spark, data_root, scratch):
+    from tierwise import jobs
+
+    folder = f"{data_root}/sf0.001"
+    streamed = sj.stream_engagement_tiers(spark, folder, base=os.path.join(scratch, "tiers"))
+    batch = jobs.all_tiers(spark, folder)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
