@@ -153,13 +153,15 @@ def factor_rows(wmap: dict) -> list:
     return rows
 
 
-def parameter_rows(wmap: dict) -> list:
-    """(classification, scale, post, null_weight) for every subject."""
+def parameter_rows(wmap: dict, scales: dict | None = None) -> list:
+    """(classification, scale, post, null_weight) for every subject;
+    ``scales`` may replace the default scale of some subjects."""
     rows = []
     for s in SUBJECTS:
         post = 1.0 if s.post_weight is None else wmap.get(s.post_weight, 0.0)
         null_weight = any(k in wmap and wmap[k] is None for k in s.weight_keys)
-        rows.append((s.code, float(s.scale), post, null_weight))
+        scale = float((scales or {}).get(s.code, s.scale))
+        rows.append((s.code, scale, post, null_weight))
     return rows
 
 

@@ -64,13 +64,17 @@ class ScoringRun:
     :func:`tierwise.operators.weights.resolve_weights`, or a dict of such
     tables keyed by scenario label (the label becomes group column
     ``scenario``). ``group_cols`` name columns of ``activity`` (or of the
-    scenario) that split the run into independent groups.
+    scenario) that split the run into independent groups. ``scales`` may
+    replace the default score scale of some subjects (``{subject: scale}``);
+    with many members per subject a larger scale keeps scores from
+    collapsing to 0.
     """
 
     activity: DataFrame | None
     weights: object
     group_cols: tuple = ()
     member_table: DataFrame | None = None
+    scales: dict | None = None
 
     def __post_init__(self):
         self.group_cols = tuple(self.group_cols)
@@ -113,14 +117,14 @@ class ScoringRun:
 
     @cached_property
     def _param_rows(self) -> dict:
-        return {(label, r[0]): r[1:] for label, wm in self._wmaps.items() for r in parameter_rows(wm)}
+        return {(label, r[0]): r[1:] for label, wm in self._wmaps.items() for r in parameter_rows(wm, self.scales)}
 
     @cached_property
     def params(self) -> DataFrame:
         """Per subject (and scenario): scale, post weight, NULL-weight flag."""
         if not self._scenario:
-            return local_frame(self.spark, parameter_rows(self._wmaps[None]), PARAMS_SCHEMA)
-        rows = [(*r, label) for label, wm in self._wmaps.items() for r in parameter_rows(wm)]
+            return local_frame(self.spark, parameter_rows(self._wmaps[None], self.scales), PARAMS_SCHEMA)
+        rows = [(*r, label) for label, wm in self._wmaps.items() for r in parameter_rows(wm, self.scales)]
         schema = T.StructType([*PARAMS_SCHEMA.fields, T.StructField("scenario", T.StringType())])
         return local_frame(self.spark, rows, schema)
 
