@@ -55,11 +55,22 @@ def test_fit_matches_brute_force(spark, monkeypatch, task_bound):
     monkeypatch.setattr(kmeans, "TASK_FIT_MAX_POINTS", task_bound)
     groups = random_groups(7)
     model = kmeans.fit(scores_frame(spark, groups), ["classification"], ks=(5,))
+    ev = {(r["classification"], r["cluster"]): (r["members"], r["cost"]) for r in model.evaluate().collect()}
     for g, pts in groups.items():
         want = brute_lloyd(pts, 5)
         got = model.centres[((g,), 0, 5)]
         for (gx, gy), (wx, wy) in zip(got, want):
             assert math.isclose(gx, wx, rel_tol=1e-9) and math.isclose(gy, wy, rel_tol=1e-9)
+        members = [0] * 5
+        cost = [0.0] * 5
+        for x, y, n in pts:
+            d = [(x - c[0]) ** 2 + (y - c[1]) ** 2 for c in want]
+            j = d.index(min(d))
+            members[j] += n
+            cost[j] += n * d[j]
+        for j in range(5):
+            assert ev[(g, j)][0] == members[j]
+            assert math.isclose(ev[(g, j)][1], cost[j], rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_fewer_points_than_clusters(spark):

@@ -9,11 +9,15 @@ and shrinks the data. Seeding is fixed: with the group's D points sorted by
 the n-weighted mean of its points; a centre without points stays put. A fit
 stops when no centre moves, or after ``max_rounds`` rounds.
 
-Every round is one Spark aggregation over the persisted points, for all fits
+Groups are shuffled to tasks by their key. A group whose distinct points are
+known to number at most ``TASK_FIT_MAX_POINTS`` (its member count bounds
+them, or they are counted) is fitted inside one task with NumPy
+(``applyInPandas``), all its rounds at once. A larger group is fitted with
+one Spark aggregation per round over the persisted points, for all such fits
 at once: the current centres travel to the executors as one small broadcast
 row per fit holding arrays of coordinates, and each point picks its nearest
-centre with built-in array expressions. Only the centres, one row per fit and
-cluster, come back to the driver, as in MLlib's k-means.
+centre with built-in array expressions. Only the centres, one row per fit
+and cluster, come back to the driver, as in MLlib's k-means.
 
 Several fits can run side by side: per group, for several k (``ks``) and for
 several starting points (``starts``); start 0 is the fixed seeding above.
@@ -88,6 +92,7 @@ class KMeansFit:
     centres: dict
     rounds: dict = field(default_factory=dict)
     points: DataFrame | None = None
+    quality: dict = field(default_factory=dict)
 
     def centres_frame(self) -> DataFrame:
         """One row per group, start, k and cluster with the centre."""
@@ -113,7 +118,28 @@ class KMeansFit:
     def evaluate(self, points: DataFrame | None = None) -> DataFrame:
         """Per fit and cluster: members (sum of n) and the squared error of
         its points against the final centres; clusters without points give
-        a row with zero members."""
+        a row with zero members. Fits made inside tasks already carry these
+        figures; others take one Spark pass over the points."""
+        if points is None and self.centres and all(
+            (fk, j) in self.quality for fk, cs in self.centres.items() for j in range(len(cs))
+        ):
+            rows = [
+                (*g, s, k, j, float(c[0]), float(c[1]), int(self.quality[((g, s, k), j)][0]),
+                 float(self.quality[((g, s, k), j)][1]))
+                for (g, s, k), cs in self.centres.items()
+                for j, c in enumerate(cs)
+            ]
+            schema = T.StructType(
+                [*self.key_fields,
+                 T.StructField("start", T.IntegerType()),
+                 T.StructField("k", T.IntegerType()),
+                 T.StructField("cluster", T.IntegerType()),
+                 T.StructField("freq", T.DoubleType()),
+                 T.StructField("fraction", T.DoubleType()),
+                 T.StructField("members", T.LongType()),
+                 T.StructField("cost", T.DoubleType())]
+            )
+            return local_frame(self.spark, rows, schema)
         pts = points if points is not None else self.points
         joined = join_on_keys(pts, self.centre_arrays(), self.keys, broadcast_right=True)
         near = nearest(F.col("freq"), F.col("fraction"), F.col("cx"), F.col("cy"))
@@ -126,7 +152,7 @@ class KMeansFit:
             )
         )
         allc = self.centres_frame()
-        out = join_on_keys(allc, got, [*self.keys, "start", "k", "cluster"], how="left", broadcast_right=False)
+        out = join_on_keys(allc, got, [*self.keys, "start", "k", "cluster"], how="left")
         return out.select(
             *self.keys, "start", "k", "cluster", "freq", "fraction",
             F.coalesce("members", F.lit(0)).cast("long").alias("members"),
@@ -261,7 +287,7 @@ def fit(
         c2, r2 = _distributed_fit(spark, part, keys, key_fields, ks, starts, max_rounds)
         centres.update(c2)
         rounds.update(r2)
-    return KMeansFit(spark, keys, key_fields, centres, rounds, points)
+    return KMeansFit(spark, keys, key_fields, centres, rounds, points, quality)
 
 
 def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
@@ -367,7 +393,7 @@ def fit_mllib(scores: DataFrame, keys, k: int = 5, seeds=MLLIB_SEEDS, max_iter:
     rounds: dict = {}
     small = [tuple(r[c] for c in keys) for r in sizes if r["D"] < k]
     if small:
-        tiny = fit(_only_groups(points, keys, key_fields, small).withColumn("fraction", F.col("fraction")), keys, (k,))
+        tiny = fit(_only_groups(scores, keys, key_fields, small), keys, (k,))
         centres.update(tiny.centres)
         rounds.update(tiny.rounds)
     assembler = VectorAssembler(inputCols=["freq", "fraction"], outputCol="features")
