@@ -73,7 +73,7 @@ def tag_subject(df: DataFrame, act_col: str = "actType") -> DataFrame:
 def member_frequency(weighted: DataFrame, group_cols=()) -> DataFrame:
     """One row per group, subject and member: ``freq`` sums the member's
     values, ``rows`` counts their rows, ``null_values`` counts NULL values."""
-    keys = [*group_cols, "classification", *MEMBER_KEYS]
+    keys = list(dict.fromkeys([*group_cols, "classification", *MEMBER_KEYS]))
     return weighted.groupBy(*keys).agg(
         F.sum("value").alias("freq"),
         F.count(F.lit(1)).alias("rows"),

@@ -48,14 +48,6 @@ from tierwise.subjects import (
 )
 
 
-def _uniq(cols):
-    out = []
-    for c in cols:
-        if c not in out:
-            out.append(c)
-    return out
-
-
 @dataclass
 class ScoringRun:
     """A scoring run over ``activity`` with resolved ``weights``.
@@ -138,7 +130,7 @@ class ScoringRun:
         """Per group, subject and member: freq, rows, null_values (persisted)."""
         if self.member_table is not None:
             return keep(self.member_table)
-        return keep(member_frequency(self.weighted, _uniq(self.group_cols)))
+        return keep(member_frequency(self.weighted, self.group_cols))
 
     @cached_property
     def _totals_query(self) -> DataFrame:
@@ -169,9 +161,7 @@ class ScoringRun:
         groups, all four subjects appear, with status empty where they have
         no rows."""
         key_fields = [f for f in self._totals_query.schema.fields if f.name in self.group_cols]
-        schema = T.StructType(
-            [*key_fields, *STATUS_SCHEMA_FIELDS]
-        )
+        schema = T.StructType([*key_fields, *STATUS_SCHEMA_FIELDS])
         return local_frame(self.spark, self._status_rows, schema)
 
     @cached_property
@@ -186,8 +176,9 @@ class ScoringRun:
 
     def ok_member_counts(self) -> dict:
         """Members per ok group, an upper bound on its distinct points."""
-        n = len(self.group_cols)
-        return {tuple(r[: n + 1]): r[n + 3] for r in self._status_rows if r[-1] == STATUS_OK}
+        names = [*self.group_cols, *[f.name for f in STATUS_SCHEMA_FIELDS]]
+        rows = [dict(zip(names, r)) for r in self._status_rows]
+        return {tuple(r[k] for k in self.fit_keys): r["members"] for r in rows if r["status"] == STATUS_OK}
 
     @cached_property
     def fit(self) -> kmeans.KMeansFit:
