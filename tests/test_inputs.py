@@ -63,3 +63,24 @@ def test_unordered_conflicts_are_refused(spark):
     same = weight_rows(spark, [(1, 2, 1, 0.5), (2, 2, 1, 0.5)])
     got = {(r["Subject"], r["Type"]): r["Weight"] for r in resolve_weights(same, order_col=None).collect()}
     assert got[(2, 1)] == 0.5
+
+
+def test_weights_from_a_database_match_the_files(spark, data_root):
+    from tierwise.sinks.jdbc import append_rows_jdbc, scan_weights_jdbc
+    from tierwise.sources.tables import read_weight_config
+
+    url = "jdbc:derby:memory:tierwise_test_weights;create=true"
+    files = read_weight_config(spark, f"{data_root}/sf0.001/weight_config.parquet")
+    append_rows_jdbc(files, url, "weight_cfg")
+    from_db = scan_weights_jdbc(spark, url, "weight_cfg")
+    a = resolve_weights(files).collect()
+    b = resolve_weights(from_db).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_activity_from_a_catalog_table(spark):
+    from tierwise.sources.tables import scan_activity
+
+    act = activity_rows(spark, [("a", 1, 61, 1, 1, 5), ("b", 2, 62, 1, 0, 3)])
+    act.createOrReplaceTempView("activity_view_for_test")
+    assert scan_activity(spark, "activity_view_for_test").collect() == act.collect()
