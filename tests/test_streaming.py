@@ -96,3 +96,20 @@ def test_streamed_tiers_end_equal_to_the_batch_run(spark, data_root, scratch):
     streamed = sj.stream_engagement_tiers(spark, folder, base=os.path.join(scratch, "tiers"))
     batch = jobs.all_tiers(spark, folder)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_closed_days_carry_final_counts(spark, scratch):
+    act = activity_rows(spark, _rows())
+    landing = os.path.join(scratch, "landing")
+    sj.replay_in_load_order(act, landing, slices=4)
+    base = os.path.join(scratch, "daily")
+    sj.run_to_end(sj.daily_counts_stream(sj.activity_stream(spark, landing), base, 3))
+    final = {(r["statDate"], r["actType"]): (r["rows"], r["sum_count"]) for r in sj.counts_store(spark, base).read().collect()}
+    closed = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(base, "closed")).collect()
+    assert closed
+    seen = set()
+    for r in closed:
+        key = (r["statDate"], r["actType"])
+        assert key not in seen
+        seen.add(key)
+        assert (r["rows"], r["sum_count"]) == final[key]
