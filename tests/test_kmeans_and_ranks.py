@@ -51,10 +51,9 @@ def random_groups(seed):
 
 
 @pytest.mark.parametrize("task_bound", [kmeans.TASK_FIT_MAX_POINTS, 0])
-def test_fit_matches_brute_force(spark, monkeypatch, task_bound):
-    monkeypatch.setattr(kmeans, "TASK_FIT_MAX_POINTS", task_bound)
+def test_fit_matches_brute_force(spark, task_bound):
     groups = random_groups(7)
-    model = kmeans.fit(scores_frame(spark, groups), ["classification"], ks=(5,))
+    model = kmeans.fit(scores_frame(spark, groups), ["classification"], ks=(5,), task_max_points=task_bound)
     ev = {(r["classification"], r["cluster"]): (r["members"], r["cost"]) for r in model.evaluate().collect()}
     for g, pts in groups.items():
         want = brute_lloyd(pts, 5)

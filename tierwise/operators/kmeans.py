@@ -241,25 +241,34 @@ def _task_fit_function(keys, ks, starts, max_rounds):
 
 
 def fit(
-    scores: DataFrame, keys, ks=(5,), starts: int = 1, max_rounds: int = MAX_ROUNDS, bounds: dict | None = None
+    scores: DataFrame,
+    keys,
+    ks=(5,),
+    starts: int = 1,
+    max_rounds: int = MAX_ROUNDS,
+    bounds: dict | None = None,
+    task_max_points: int | None = None,
 ) -> KMeansFit:
     """Fit k-means per group of ``scores`` (members with ``freq`` and
     ``fraction``), grouped by ``keys``, for every k in ``ks`` and every start
     in ``range(starts)``. ``bounds`` may give, per group key tuple, an upper
     bound on its distinct points (such as its member count); when every
-    bound is within the in-task limit the points are not counted."""
+    bound is within the in-task limit the points are not counted.
+    ``task_max_points`` overrides :data:`TASK_FIT_MAX_POINTS`, for executors
+    with more or less memory per task."""
+    limit = TASK_FIT_MAX_POINTS if task_max_points is None else task_max_points
     keys = list(keys)
     spark = scores.sparkSession
     points = keep(
         distinct_points(scores, keys).select(*keys, "freq", F.col("fraction").cast("double").alias("fraction"), "n")
     )
     key_fields = [points.schema[k] for k in keys]
-    if bounds is not None and all(v <= TASK_FIT_MAX_POINTS for v in bounds.values()):
+    if bounds is not None and all(v <= limit for v in bounds.values()):
         small, large = list(bounds), []
     else:
         sizes = collect_small(points.groupBy(*keys).agg(F.count(F.lit(1)).alias("D")))
-        small = [tuple(r[k] for k in keys) for r in sizes if r["D"] <= TASK_FIT_MAX_POINTS]
-        large = [tuple(r[k] for k in keys) for r in sizes if r["D"] > TASK_FIT_MAX_POINTS]
+        small = [tuple(r[k] for k in keys) for r in sizes if r["D"] <= limit]
+        large = [tuple(r[k] for k in keys) for r in sizes if r["D"] > limit]
     centres: dict = {}
     rounds: dict = {}
     quality: dict = {}
