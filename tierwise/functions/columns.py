@@ -43,9 +43,11 @@ def plain_decimal(value) -> Column:
     """A double as plain decimal text: no exponent or grouping, at most ten
     decimal places, trailing zeros dropped but one digit kept after the point
     (``12340000.0``, ``36902.5``, ``-3.25``). NULL stays NULL."""
-    text = F.round(_col(value), 10).cast("decimal(38,10)").cast("string")
+    text = F.format_string("%.10f", _col(value).cast("double"))
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", ".0")
+    text = F.regexp_replace(text, r"\.$", ".0")
+    # A value that rounds to zero prints as 0.0 whatever its sign.
+    return F.when(_col(value).isNull(), F.lit(None)).when(text == "-0.0", F.lit("0.0")).otherwise(text)
 
 
 def range_text(low, t_low, t_high, high, n1, n2, n3) -> Column:
