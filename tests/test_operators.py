@@ -75,13 +75,3 @@ def test_sql_over_view_and_weighting(spark):
     got = {r["actType"]: r["v"] for r in sql_over_view(w, "weighted_view", "SELECT actType, value AS v FROM weighted_view").collect()}
     assert got == {3: 1.0, 11: 6.75}
 
-
-def test_kept_tables_are_bounded(spark):
-    from tierwise import session
-
-    frames = [session.keep(spark.range(10).withColumn("i", F.lit(i))) for i in range(session.MAX_KEPT + 3)]
-    for f in frames:
-        f.count()
-    cached = [f for f in frames if f.storageLevel.useMemory or f.storageLevel.useDisk]
-    assert len(cached) <= session.MAX_KEPT
-    assert frames[0].count() == 10

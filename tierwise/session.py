@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections import deque
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,23 +53,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Most tables persisted by ``keep`` that stay persisted at once. Older ones are
-# released first; a released table is recomputed if it is read again, so this
-# bounds executor storage in long sessions without changing any result.
-MAX_KEPT = 8
-_kept: deque = deque()
-_kept_lock = threading.Lock()
-
-
 def keep(df: DataFrame) -> DataFrame:
     """Persist a table that several later jobs read (memory, spilling to
-    disk), releasing the oldest kept tables beyond :data:`MAX_KEPT`."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    with _kept_lock:
-        _kept.append(kept)
-        while len(_kept) > MAX_KEPT:
-            _kept.popleft().unpersist()
-    return kept
+    disk). Spark keys its cache by plan, so runs over the same tables with
+    the same grouping share one cached copy; ``ScoringRun.release`` drops
+    it."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def collect_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> list:
