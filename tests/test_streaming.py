@@ -113,3 +113,12 @@ def test_closed_days_carry_final_counts(spark, scratch):
         assert key not in seen
         seen.add(key)
         assert (r["rows"], r["sum_count"]) == final[key]
+
+
+def test_empty_table_streams_to_empty_results(spark, scratch):
+    act = activity_rows(spark, _rows()).limit(0)
+    landing = os.path.join(scratch, "landing")
+    sj.replay_in_load_order(act, landing)
+    store = sj.rollup_store(spark, os.path.join(scratch, "s"))
+    sj.run_to_end(sj.rollup_stream(sj.activity_stream(spark, landing), store, os.path.join(scratch, "ckpt")))
+    assert store.read().count() == 0

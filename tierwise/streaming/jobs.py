@@ -44,6 +44,9 @@ def replay_in_load_order(activity: DataFrame, landing_dir: str, slices: int = 4)
         raise ValueError("slices must be at least 1")
     levels = [i / slices for i in range(1, slices)]
     bounds = activity.agg(F.percentile_approx("loadTime", levels, 10000).alias("b")).first()["b"] if levels else []
+    if bounds is None:
+        # An empty table has no quantiles: land it as one (empty) slice.
+        bounds, slices = [], 1
     edges = [None, *bounds, None]
     for i in range(slices):
         lo, hi = edges[i], edges[i + 1]
