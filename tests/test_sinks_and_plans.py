@@ -97,3 +97,15 @@ def test_what_if_with_same_weights_changes_nothing(spark):
     a = res.where(F.col("scenario") == "current").drop("scenario")
     b = res.where(F.col("scenario") == "candidate").drop("scenario")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_publish_with_no_ok_subject(spark, scratch):
+    activity = activity_rows(spark, [("a", 1, 61, 1, 10, 5), ("b", 2, 61, 1, 1, None)])
+    config = weight_rows(spark, STANDARD_WEIGHTS)
+    targets = PublishTargets(scratch)
+    results = publish_run(activity, config, targets)
+    assert results.count() == 0
+    assert spark.read.text(targets.totals).collect()[0]["value"] == "========"
+    statuses = {r["classification"]: r["status"] for r in spark.read.parquet(targets.status).collect()}
+    assert statuses == {1: "empty", 2: "empty", 3: "empty", 4: "empty"}
+    assert not os.path.exists(os.path.join(scratch, "history"))
