@@ -105,7 +105,7 @@ def test_publish_with_no_ok_subject(spark, scratch):
     targets = PublishTargets(scratch)
     results = publish_run(activity, config, targets)
     assert results.count() == 0
-    assert spark.read.text(targets.totals).collect()[0]["value"] == "========"
+    assert spark.read.text(targets.totals).collect()[0]["value"] == "====" * 3
     statuses = {r["classification"]: r["status"] for r in spark.read.parquet(targets.status).collect()}
     assert statuses == {1: "empty", 2: "empty", 3: "empty", 4: "empty"}
     assert not os.path.exists(os.path.join(scratch, "history"))
