@@ -50,3 +50,25 @@ def test_what_if_candidate_equals_a_run_with_those_weights(spark, data_root):
                      F.col("tier_candidate").alias("clu_category"), F.col("score_candidate").alias("fraction"))
     want = cand.select("name", "vipId", "brandId", "copId", "classification", "clu_category", "fraction")
     assert same(got, want)
+
+
+def test_centres_kept_in_spark_give_the_same_results(spark, data_root, monkeypatch):
+    from tierwise.operators import kmeans
+
+    folder = f"{data_root}/odd"
+    activity, config = load_inputs(spark, folder)
+    weights = resolve_weights(config)
+    held = ScoringRun(activity, weights, ("brandId",))
+    want = held.results()
+    want_stats = held.tier_stats()
+    monkeypatch.setattr(kmeans, "DRIVER_CENTRES_MAX", 0)
+    kept = ScoringRun(activity, weights, ("brandId",))
+    assert not kept.fit.on_driver
+    assert same(kept.results(), want)
+    assert same(kept.tier_stats(), want_stats)
+    ev = kept.fit.evaluate().groupBy("brandId", "classification").agg(F.sum("members").alias("n"))
+    stats = {(r["brandId"], r["classification"]): r["members"] for r in want_stats.collect()}
+    for r in ev.collect():
+        assert r["n"] == stats[(r["brandId"], r["classification"])]
+    assigned = kmeans.assign(kept.ok_scores, kept.fit)
+    assert assigned.count() == kept.ok_scores.count()

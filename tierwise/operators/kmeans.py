@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwise.operators.ranks import group_sizes, group_spans, rows_at_positions, sorted_with_ids
-from tierwise.session import collect_small, join_on_keys, keep, local_frame
+from tierwise.session import SMALL_TABLE_ROWS, collect_small, join_on_keys, keep, local_frame
 
 MAX_ROUNDS = 300
 
@@ -93,6 +93,12 @@ class KMeansFit:
     rounds: dict = field(default_factory=dict)
     points: DataFrame | None = None
     quality: dict = field(default_factory=dict)
+    frame: DataFrame | None = None
+
+    @property
+    def on_driver(self) -> bool:
+        """Whether every centre is held on the driver (a small model)."""
+        return self.frame is None
 
     def centres_frame(self) -> DataFrame:
         """One row per group, start, k and cluster with the centre."""
@@ -109,18 +115,47 @@ class KMeansFit:
             for (g, s, k), cs in sorted(self.centres.items(), key=lambda kv: repr(kv[0]))
             for j, c in enumerate(cs)
         ]
-        return local_frame(self.spark, rows, schema)
-
-    def centre_arrays(self, fits=None) -> DataFrame:
-        """One row per fit with arrays ``cx``, ``cy`` of its centres."""
-        return _centre_arrays(self.spark, self.key_fields, self.centres if fits is None else fits)
+        held = local_frame(self.spark, rows, schema)
+        if self.frame is None:
+            return held
+        return self.frame.select(*[f.name for f in schema.fields]).unionByName(held)
+
+    def centre_arrays(self, fits=None, start: int | None = None, k: int | None = None) -> DataFrame:
+        """One row per fit with arrays ``cx``, ``cy`` of its centres,
+        optionally only the fits of one start and k."""
+        if fits is not None:
+            return _centre_arrays(self.spark, self.key_fields, fits)
+        held = {
+            fk: cs for fk, cs in self.centres.items() if (start is None or fk[1] == start) and (k is None or fk[2] == k)
+        }
+        arrays = _centre_arrays(self.spark, self.key_fields, held)
+        if self.frame is None:
+            return arrays
+        f = self.frame
+        if start is not None:
+            f = f.where(F.col("start") == start)
+        if k is not None:
+            f = f.where(F.col("k") == k)
+        ordered = f.groupBy(*self.keys, "start", "k").agg(
+            F.array_sort(F.collect_list(F.struct("cluster", "freq", "fraction"))).alias("_c")
+        )
+        spread = ordered.select(
+            *self.keys,
+            "start",
+            "k",
+            F.transform("_c", lambda c: c["freq"]).alias("cx"),
+            F.transform("_c", lambda c: c["fraction"]).alias("cy"),
+        )
+        return spread.unionByName(arrays)
 
     def evaluate(self, points: DataFrame | None = None) -> DataFrame:
         """Per fit and cluster: members (sum of n) and the squared error of
         its points against the final centres; clusters without points give
         a row with zero members. Fits made inside tasks already carry these
         figures; others take one Spark pass over the points."""
-        if points is None and self.centres and all(
+        if points is None and self.frame is not None and not self.centres:
+            return self.frame.drop("rounds")
+        if points is None and self.centres and self.frame is None and all(
             (fk, j) in self.quality for fk, cs in self.centres.items() for j in range(len(cs))
         ):
             rows = [
@@ -141,7 +176,7 @@ class KMeansFit:
             )
             return local_frame(self.spark, rows, schema)
         pts = points if points is not None else self.points
-        joined = join_on_keys(pts, self.centre_arrays(), self.keys, broadcast_right=True)
+        joined = join_on_keys(pts, self.centre_arrays(), self.keys, broadcast_right=self.on_driver)
         near = nearest(F.col("freq"), F.col("fraction"), F.col("cx"), F.col("cy"))
         got = (
             joined.withColumn("_near", near)
@@ -172,6 +207,10 @@ def _centre_arrays(spark: SparkSession, key_fields, fits: dict) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
+# Most centre rows (groups x starts x k) held on the driver after a fit;
+# beyond it the centres stay in a persisted Spark table.
+DRIVER_CENTRES_MAX = SMALL_TABLE_ROWS
+
 # Largest number of distinct points one group may have for its fit to run
 # inside a single task. Groups are counted first; a group above the bound is
 # fitted with one distributed Spark aggregation per round instead.
@@ -272,6 +311,7 @@ def fit(
     centres: dict = {}
     rounds: dict = {}
     quality: dict = {}
+    frame = None
     if small:
         part = points if not large else _only_groups(points, keys, key_fields, small)
         schema = T.StructType(
@@ -286,17 +326,23 @@ def fit(
              T.StructField("rounds", T.IntegerType())]
         )
         fitted = part.groupBy(*keys).applyInPandas(_task_fit_function(keys, list(ks), starts, max_rounds), schema)
-        for r in collect_small(fitted):
-            fk = (tuple(r[k] for k in keys), r["start"], r["k"])
-            centres.setdefault(fk, [None] * r["k"])[r["cluster"]] = (float(r["freq"]), float(r["fraction"]))
-            rounds[fk] = r["rounds"]
-            quality[(fk, r["cluster"])] = (r["members"], r["cost"])
+        got = fitted.limit(DRIVER_CENTRES_MAX + 1).collect()
+        if len(got) > DRIVER_CENTRES_MAX:
+            # Too many groups to hold their centres on the driver: keep them
+            # as a persisted table and derive cut points and arrays in Spark.
+            frame = keep(fitted)
+        else:
+            for r in got:
+                fk = (tuple(r[k] for k in keys), r["start"], r["k"])
+                centres.setdefault(fk, [None] * r["k"])[r["cluster"]] = (float(r["freq"]), float(r["fraction"]))
+                rounds[fk] = r["rounds"]
+                quality[(fk, r["cluster"])] = (r["members"], r["cost"])
     if large:
         part = _only_groups(points, keys, key_fields, large)
         c2, r2 = _distributed_fit(spark, part, keys, key_fields, ks, starts, max_rounds)
         centres.update(c2)
         rounds.update(r2)
-    return KMeansFit(spark, keys, key_fields, centres, rounds, points, quality)
+    return KMeansFit(spark, keys, key_fields, centres, rounds, points, quality, frame)
 
 
 def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
@@ -371,9 +417,8 @@ def _distributed_fit(spark, points, keys, key_fields, ks, starts, max_rounds):
 def assign(scores: DataFrame, model: KMeansFit, start: int = 0, k: int = 5) -> DataFrame:
     """Each member of ``scores`` with ``cluster``, the index of the nearest
     final centre of its group's fit."""
-    fits = {fk: cs for fk, cs in model.centres.items() if fk[1] == start and fk[2] == k}
-    arrays = _centre_arrays(model.spark, model.key_fields, fits).drop("start", "k")
-    joined = join_on_keys(scores, arrays, model.keys, broadcast_right=True)
+    arrays = model.centre_arrays(start=start, k=k).drop("start", "k")
+    joined = join_on_keys(scores, arrays, model.keys, broadcast_right=model.on_driver)
     near = nearest(F.col("freq"), F.col("fraction").cast("double"), F.col("cx"), F.col("cy"))
     return joined.withColumn("cluster", near["j"].cast("int")).drop("cx", "cy")
 

@@ -77,7 +77,7 @@ def range_summary(
         F.count_if(F.col("clu_category") == 2).alias("tier2"),
         F.count_if(F.col("clu_category") == 3).alias("tier3"),
     )
-    joined = join_on_keys(agg, thresholds, keys, broadcast_right=True)
+    joined = join_on_keys(agg, thresholds, keys)
     # When brands are groups, each row is published under its own brand.
     by_brand = "brandId" in keys
     brand = F.col("brandId") if by_brand else F.lit(brand_id)

@@ -194,6 +194,9 @@ class ScoringRun:
         """Per ok group: t_low and t_high, the 3rd and 5th smallest centre
         scores, unrounded."""
         model = model or self.fit
+        if not model.on_driver:
+            centres = model.centres_frame().where((F.col("start") == start) & (F.col("k") == K_CLUSTERS))
+            return tiers.tier_thresholds(centres.drop("start", "k"), keys=self.fit_keys)
         rows = []
         for (g, s, k), cs in model.centres.items():
             if s != start or k != K_CLUSTERS:
@@ -208,7 +211,9 @@ class ScoringRun:
     def tiered(self, thresholds: DataFrame | None = None) -> DataFrame:
         """Ok members with their tier ``clu_category`` and the cut points."""
         th = thresholds if thresholds is not None else self.thresholds()
-        joined = join_on_keys(self.ok_scores, th, self.fit_keys, broadcast_right=True)
+        # Cut points are one row per group; they are broadcast when the
+        # model is held on the driver and left to Spark's size check otherwise.
+        joined = join_on_keys(self.ok_scores, th, self.fit_keys, broadcast_right=self.fit.on_driver)
         return joined.withColumn("clu_category", assign_tier("fraction", "t_low", "t_high"))
 
     def results(self, thresholds: DataFrame | None = None) -> DataFrame:
