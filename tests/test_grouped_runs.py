@@ -72,3 +72,21 @@ def test_centres_kept_in_spark_give_the_same_results(spark, data_root, monkeypat
         assert r["n"] == stats[(r["brandId"], r["classification"])]
     assigned = kmeans.assign(kept.ok_scores, kept.fit)
     assert assigned.count() == kept.ok_scores.count()
+
+
+def test_many_groups_are_worked_out_in_spark(spark, data_root, monkeypatch):
+    from tierwise.operators import kmeans
+    from tierwise.plans import engagement
+
+    folder = f"{data_root}/odd"
+    activity, config = load_inputs(spark, folder)
+    weights = resolve_weights(config)
+    want = ScoringRun(activity, weights, ("brandId",))
+    want_results, want_status = want.results(), want.status
+    monkeypatch.setattr(engagement, "GROUP_ROWS_MAX", 0)
+    monkeypatch.setattr(kmeans, "DRIVER_CENTRES_MAX", 0)
+    big = ScoringRun(activity, weights, ("brandId",))
+    assert big.ok_member_counts() is None
+    assert same(big.status.select(*want_status.columns), want_status)
+    assert same(big.results(), want_results)
+    assert same(big.range_rows(), want.range_rows())

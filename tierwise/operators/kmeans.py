@@ -303,17 +303,23 @@ def fit(
     )
     key_fields = [points.schema[k] for k in keys]
     if bounds is not None and all(v <= limit for v in bounds.values()):
-        small, large = list(bounds), []
+        has_small, large = bool(bounds), []
     else:
-        sizes = collect_small(points.groupBy(*keys).agg(F.count(F.lit(1)).alias("D")))
-        small = [tuple(r[k] for k in keys) for r in sizes if r["D"] <= limit]
-        large = [tuple(r[k] for k in keys) for r in sizes if r["D"] > limit]
+        # Only the groups too large for one task are listed on the driver;
+        # the rest are selected in Spark, however many there are.
+        sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("D"))
+        large = [tuple(r[k] for k in keys) for r in collect_small(sizes.where(F.col("D") > limit))]
+        has_small = True
     centres: dict = {}
     rounds: dict = {}
     quality: dict = {}
     frame = None
-    if small:
-        part = points if not large else _only_groups(points, keys, key_fields, small)
+    if has_small:
+        if large:
+            fits_in_task = sizes.where(F.col("D") <= limit).drop("D")
+            part = join_on_keys(points, fits_in_task, keys, how="left_semi")
+        else:
+            part = points
         schema = T.StructType(
             [*key_fields,
              T.StructField("start", T.IntegerType()),

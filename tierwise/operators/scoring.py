@@ -167,6 +167,34 @@ def status_rows(totals_rows, param_rows: dict, group_cols=(), all_subjects: bool
     return out
 
 
+def status_frame(totals: DataFrame, params: DataFrame, group_cols=()) -> DataFrame:
+    """The statuses of :func:`status_rows` as a Spark expression, for runs
+    with too many groups to work them out on the driver. ``params`` is the
+    small per-subject (and scenario) table; it is broadcast."""
+    pkeys = [c for c in ("scenario",) if c in params.columns] + ["classification"]
+    t = totals.join(F.broadcast(params), pkeys, "left")
+    members = F.coalesce(F.col("members"), F.lit(0))
+    status = (
+        F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit(STATUS_EMPTY))
+        .when(F.col("null_weight"), F.lit(STATUS_NULL_WEIGHT))
+        .when(F.col("total") == 0, F.lit(STATUS_ZERO_TOTAL))
+        .when(members < MIN_MEMBERS, F.lit(STATUS_TOO_FEW))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    scored = F.col("total").isNotNull() & (F.col("total") != 0) & F.col("post").isNotNull()
+    return t.select(
+        *group_cols,
+        F.col("classification").cast("int").alias("classification"),
+        "total",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.when(scored, members).otherwise(F.lit(0)).cast("long").alias("members"),
+        "scale",
+        "post",
+        "null_weight",
+        status.alias("status"),
+    )
+
+
 def scoreable(status: DataFrame) -> DataFrame:
     """Groups whose members get scores: a non-NULL, non-zero total and a
     non-NULL post weight."""

@@ -29,6 +29,7 @@ from tierwise.operators.scoring import (
     member_frequency,
     scoreable,
     share_of_total,
+    status_frame,
     status_rows,
     subject_totals,
     totals_line,
@@ -48,6 +49,11 @@ from tierwise.subjects import (
 )
 
 
+# Most group x subject rows whose totals and statuses are worked out on the
+# driver; runs with more groups work them out in Spark.
+GROUP_ROWS_MAX = 200_000
+
+
 @dataclass
 class ScoringRun:
     """A scoring run over ``activity`` with resolved ``weights``.
@@ -137,16 +143,23 @@ class ScoringRun:
         return subject_totals(self.members, self.group_cols)
 
     @cached_property
-    def _totals_rows(self) -> list:
-        return collect_small(self._totals_query)
+    def _totals_rows(self) -> list | None:
+        """The totals as driver rows, or None when there are too many groups
+        to hold on the driver (statuses are then worked out in Spark)."""
+        rows = self._totals_query.limit(GROUP_ROWS_MAX + 1).collect()
+        return None if len(rows) > GROUP_ROWS_MAX else rows
 
     @cached_property
     def totals(self) -> DataFrame:
         """Per group and subject with rows: total, rows, members."""
+        if self._totals_rows is None:
+            return keep(self._totals_query)
         return local_frame(self.spark, self._totals_rows, self._totals_query.schema)
 
     @cached_property
-    def _status_rows(self) -> list:
+    def _status_rows(self) -> list | None:
+        if self._totals_rows is None:
+            return None
         return status_rows(
             self._totals_rows,
             self._param_rows,
@@ -160,6 +173,8 @@ class ScoringRun:
         """Per group and subject: totals, parameters and status. Without
         groups, all four subjects appear, with status empty where they have
         no rows."""
+        if self._status_rows is None:
+            return keep(status_frame(self.totals, self.params, self.group_cols))
         key_fields = [f for f in self._totals_query.schema.fields if f.name in self.group_cols]
         schema = T.StructType([*key_fields, *STATUS_SCHEMA_FIELDS])
         return local_frame(self.spark, self._status_rows, schema)
@@ -174,8 +189,11 @@ class ScoringRun:
         """Members of groups whose status is ok."""
         return self.scores.where(F.col("status") == STATUS_OK)
 
-    def ok_member_counts(self) -> dict:
-        """Members per ok group, an upper bound on its distinct points."""
+    def ok_member_counts(self) -> dict | None:
+        """Members per ok group, an upper bound on its distinct points (None
+        when there are too many groups to list on the driver)."""
+        if self._status_rows is None:
+            return None
         names = [*self.group_cols, *[f.name for f in STATUS_SCHEMA_FIELDS]]
         rows = [dict(zip(names, r)) for r in self._status_rows]
         return {tuple(r[k] for k in self.fit_keys): r["members"] for r in rows if r["status"] == STATUS_OK}
