@@ -201,13 +201,14 @@ def scoreable(status: DataFrame) -> DataFrame:
     return status.where(F.col("total").isNotNull() & (F.col("total") != 0) & F.col("post").isNotNull())
 
 
-def share_of_total(members: DataFrame, group_info: DataFrame, group_cols=()) -> DataFrame:
+def share_of_total(members: DataFrame, group_info: DataFrame, group_cols=(), broadcast: bool = True) -> DataFrame:
     """Each member's integer score ``fraction`` from their ``freq`` and the
     group's total, scale and post weight. ``group_info`` holds one row per
-    group and subject and is broadcast."""
+    group and subject; it is broadcast when ``broadcast`` says it is small,
+    otherwise Spark's size check decides."""
     keys = [*group_cols, "classification"]
     info = group_info.select(*keys, "total", "scale", "post", "status")
-    joined = join_on_keys(members, info, keys, broadcast_right=True)
+    joined = join_on_keys(members, info, keys, broadcast_right=broadcast)
     return joined.withColumn("fraction", share_score("freq", "total", "scale", "post"))
 
 

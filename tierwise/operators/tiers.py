@@ -37,8 +37,8 @@ def tier_thresholds(centres: DataFrame, ranks=(LOW_CUT_RANK, HIGH_CUT_RANK), key
 
 def member_result(scores: DataFrame, thresholds: DataFrame, keys=("classification",)) -> DataFrame:
     """Members with their tier, in the published column order. The
-    thresholds (one row per group) are broadcast."""
-    joined = join_on_keys(scores, thresholds, list(keys), broadcast_right=True)
+    thresholds hold one row per group; Spark broadcasts them while small."""
+    joined = join_on_keys(scores, thresholds, list(keys))
     tiered = joined.withColumn("clu_category", assign_tier("fraction", "t_low", "t_high"))
     extra = [k for k in keys if k not in MEMBER_RESULT_COLUMNS]
     return tiered.select(*extra, *MEMBER_RESULT_COLUMNS)

@@ -182,7 +182,9 @@ class ScoringRun:
     @cached_property
     def scores(self) -> DataFrame:
         """Members of groups with a usable total, with their ``fraction``."""
-        return share_of_total(self.members, scoreable(self.status), self.group_cols)
+        return share_of_total(
+            self.members, scoreable(self.status), self.group_cols, broadcast=self._status_rows is not None
+        )
 
     @cached_property
     def ok_scores(self) -> DataFrame:
