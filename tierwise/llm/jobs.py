@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, secret_scan, topk_search
+from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, secret_scan, substring_dedup, topk_search
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -74,6 +74,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def deduplicated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a
+    checksum of the rest."""
+    found = substring_dedup.remove_repeated_strings(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and which items it has."""
     found = decontamination.benchmark_matches(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"), into="m")
