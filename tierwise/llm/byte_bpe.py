@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,11 +28,11 @@ _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """The vocabulary of a rank file: one line for each token, with its bytes
-    in base64 and its id. Spark reads the file, so any file system will do."""
-    lines = (row.value.split() for row in spark.read.text(path).toLocalIterator())
-    return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary of a rank file on the driver's disk: one line for each
+    token, with its bytes in base64 and its id. Tasks get it with their code."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -100,12 +100,15 @@ def _ids_sha256(ids: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() if len(row) else hashlib.sha256().hexdigest() for row in ids], pa.string())
 
 
+def rank_file() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Tokens of each document: their number, a checksum of the ids, and one
-    of the text they decode to. The rank file defaults to the one in the
-    folder that TOKENIZER_DIR names."""
-    path = os.path.abspath(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    ranks = byte_bpe.read_ranks(spark, f"file://{path}")
+    of the text they decode to."""
+    ranks = byte_bpe.read_ranks(ranks_path or rank_file())
     tokens = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
     return tokens.select(
         "doc_id",

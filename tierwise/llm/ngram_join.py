@@ -205,3 +205,12 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     smallest = members.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))
     out = members.join(smallest, "root", "left")
     return out.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def keep_one_of_each(documents: DataFrame, *, id: str = "doc_id", text: str = "text", **limits) -> DataFrame:
+    """``documents`` with one of each group of near-duplicates: that with the
+    smallest id. Repeated rows count as one. Documents without words stay.
+    ``limits`` are those of ``near_duplicates``."""
+    groups = near_duplicates(documents, id=id, text=text, **limits)
+    kept = groups.where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("__kept"))
+    return documents.join(kept, F.col(id).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id, text])
