@@ -2,14 +2,16 @@
 
 Texts are split into words. Each block of documents keeps, in place of its
 texts, the numbers of its words, and sends its distinct words into one shuffle
-by word. There every word of the corpus is encoded once; its ids go back to
-the blocks that hold it, which put them together by position.
+by word, packed by the hash of the word. There every word of the corpus is
+encoded once; its ids go back to the blocks that hold it, which put them
+together by position.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Text that one block of documents holds; a longer text is a block alone.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 16_000_000
+# Groups that words are packed into by hash. A task holds one group at a time.
+WORD_GROUPS = 4096
 
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
@@ -65,19 +69,18 @@ def _gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> np.nda
     return values[np.repeat(bounds[which] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all first bytes before all second ones and so on,
-    which the shuffle compresses well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed: all first bytes, all second ones and so on."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 class _Blocks:
     """Task code that turns documents into blocks: rows with the word numbers
-    of a document, and rows with one distinct word of the block."""
+    of a document, and rows with the block's distinct words of one group."""
 
     def __init__(self, schema: T.StructType, split: str, block_chars: int):
         self.schema, self.split, self.block_chars = to_arrow_schema(schema), split, block_chars
@@ -88,10 +91,11 @@ class _Blocks:
         keys, numbers, size, index = [], [], 0, {}
         for batch in batches:
             own, begin = batch.select(batch.schema.names[:-1]), 0
-            for i, text in enumerate(batch.column(batch.num_columns - 1).to_pylist(), 1):
-                words = find(text or "")
-                numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words)))
-                size += len(text or "")
+            for i, text in enumerate(batch.column(batch.num_columns - 1), 1):
+                text = text.as_py() or ""
+                words = find(text)
+                numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
+                size += len(text)
                 if size >= self.block_chars:
                     yield from self.block(task + count, [*keys, own.slice(begin, i - begin)], numbers, index)
                     keys, numbers, size, index, count, begin = [], [], 0, {}, count + 1, i
@@ -101,19 +105,30 @@ class _Blocks:
 
     def block(self, number: int, keys: list[pa.RecordBatch], numbers: list[np.ndarray], index: dict[str, int]) -> Iterator[pa.RecordBatch]:
         # Frequent words get small numbers.
-        order = np.argsort(-np.bincount(np.concatenate(numbers), minlength=len(index)), kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
+        counts = np.zeros(len(index), np.int64)
+        for n in numbers:
+            np.add.at(counts, n, 1)
+        place = np.empty(len(index), np.int32)
+        place[np.argsort(-counts, kind="stable")] = np.arange(len(index), dtype=np.int32)
         table = pa.Table.from_batches(keys)
-        rows = {name: table.column(i).combine_chunks() for i, name in enumerate(self.schema.names[1:-3])}
-        yield self.rows(len(numbers), number, rows | {"numbers": pa.array([_planes(place[n]) for n in numbers], pa.binary())})
-        words = list(index)
-        for lo in range(0, len(order), 10_000):
-            part = order[lo : lo + 10_000]
-            yield self.rows(len(part), number, {"slot": pa.array(range(lo, lo + len(part)), pa.int32()), "word": pa.array([words[i].encode() for i in part], pa.binary())})
+        rows = {name: table.column(i).combine_chunks() for i, name in enumerate(self.schema.names[1:-4])}
+        yield self.rows(len(numbers), number, rows | {"numbers": pa.array([_pack(place[n]) for n in numbers], pa.binary())})
+        words = [w.encode() for w in index]
+        group = np.fromiter((zlib.crc32(w) % WORD_GROUPS for w in words), np.int32, len(words))
+        order = np.argsort(group, kind="stable")
+        parts = [p for p in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(p)]
+        texts = [[words[i] for i in part] for part in parts]
+        columns = {
+            "word_group": pa.array([group[p[0]] for p in parts], pa.int32()),
+            "slots": pa.array([_pack(place[p]) for p in parts], pa.binary()),
+            "sizes": pa.array([_pack(np.array([len(w) for w in t])) for t in texts], pa.binary()),
+            "words": pa.array([zlib.compress(b"".join(t), 1) for t in texts], pa.binary()),
+        }
+        yield self.rows(len(parts), number, columns)
 
     def rows(self, n: int, number: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         columns["block"] = pa.array(np.full(n, number))
+        columns["numbers"] = columns.get("numbers", columns.get("slots"))
         return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in self.schema], schema=self.schema)
 
 
@@ -126,9 +141,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, keys: Sequence[str]
     read, so their names can't clash.
     """
     fields = [T.StructField(f"key_{i}", documents.schema[k].dataType) for i, k in enumerate(keys)]
-    schema = T.StructType(
-        [T.StructField("block", T.LongType()), *fields, T.StructField("numbers", T.BinaryType()), T.StructField("slot", T.IntegerType()), T.StructField("word", T.BinaryType())]
-    )
+    # In rows with words, ``numbers`` are the numbers of these words.
+    packed = [T.StructField(n, T.BinaryType()) for n in ("numbers", "sizes", "words")]
+    schema = T.StructType([T.StructField("block", T.LongType()), *fields, packed[0], T.StructField("word_group", T.IntegerType()), *packed[1:]])
     # Both branches below read the same shuffle. They pick their rows in task
     # code, as a filter would move below the shuffle and make two of it.
     blocks = (
@@ -138,36 +153,45 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, keys: Sequence[str]
     )
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (b.filter(b.column("word").is_valid()).select(["block", "slot", "word"]) for b in batches)
+        return (b.filter(b.column("words").is_valid()).select(["block", "word_group", "numbers", "sizes", "words"]) for b in batches)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = None, b""
+        group, known = None, {}
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encode_word(word, ranks), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("slot"), pa.array(out, pa.binary())], ["block", "slot", "ids"])
+            sizes, ids = [], []
+            for of, lengths, words in zip(*[batch.column(n).to_pylist() for n in ("word_group", "sizes", "words")], strict=True):
+                if of != group:
+                    group, known = of, {}
+                at, data, found = np.concatenate([[0], np.cumsum(_unpack(lengths))]).tolist(), zlib.decompress(words), []
+                for a, b in zip(at, at[1:], strict=False):
+                    word = data[a:b]
+                    if word not in known:
+                        known[word] = encode_word(word, ranks)
+                    found.append(known[word])
+                sizes.append(_pack(np.array([len(f) for f in found])))
+                ids.append(_pack(np.array([i for f in found for i in f])))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "slots", "sizes", "ids"])
 
     result = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     names, kind = [f.name for f in fields], to_arrow_schema(result)
 
     def assemble(rows: pa.Table, words: pa.Table) -> pa.Table:
-        words, rows = words.sort_by("slot"), rows.filter(rows.column("numbers").is_valid())
-        encoded = words.column("ids").to_pylist()
-        bounds = np.concatenate([[0], np.cumsum([len(w) // 4 for w in encoded], dtype=np.int64)])
-        values = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
-        ids = [_gather(values, bounds, _from_planes(n)) for n in rows.column("numbers").to_pylist()]
+        rows = rows.filter(rows.column("words").is_null())
+        slots, sizes, values = (np.concatenate([np.zeros(0, np.int64), *map(_unpack, words.column(n).to_pylist())]) for n in ("slots", "sizes", "ids"))
+        # Words in the order of their numbers.
+        order = np.argsort(slots)
+        values = _gather(values.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)]), order)
+        bounds = np.concatenate([[0], np.cumsum(sizes[order])])
+        ids = [_gather(values, bounds, _unpack(n)) for n in rows.column("numbers").to_pylist()]
         at = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
         lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]), pa.int32()))
         return pa.Table.from_arrays([*[rows.column(n) for n in names], lists.cast(kind.field("ids").type)], schema=kind)
 
     encoded = (
-        blocks.mapInArrow(words_of, "block bigint, slot int, word binary")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block bigint, slot int, ids binary")
+        blocks.mapInArrow(words_of, "block bigint, word_group int, numbers binary, sizes binary, words binary")
+        .repartition("word_group")
+        .sortWithinPartitions("word_group")
+        .mapInArrow(encode_words, "block bigint, slots binary, sizes binary, ids binary")
     )
     out = blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, result)
     return out.select(*[F.col(f.name).alias(k) for k, f in zip(keys, fields, strict=True)], "ids")

@@ -22,7 +22,7 @@ FIT_ROWS = 2400
 CENTROIDS = 4
 # A text is rejected below this part of the smallest cosine that a labelled
 # text has to its own language.
-REJECT_BELOW = 0.5
+REJECT_BELOW = 0.25
 
 _DIMENSIONS = 1 << 12
 _LETTERS = byte_table(bytes([*range(0x61), *range(0x7B, 0x80)]))
