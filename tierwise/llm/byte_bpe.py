@@ -25,8 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Text that one block of documents holds; a longer text is a block alone.
 BLOCK_CHARS = 16_000_000
-# Groups that words are packed into by hash. A task holds one group at a time.
-WORD_GROUPS = 4096
+# Groups that words are packed into by hash.
+WORD_GROUPS = 1024
+# Encoded words that a task remembers; one forgotten is encoded again.
+KNOWN_WORDS = 500_000
 
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
@@ -104,25 +106,27 @@ class _Blocks:
             yield from self.block(task + count, keys, numbers, index)
 
     def block(self, number: int, keys: list[pa.RecordBatch], numbers: list[np.ndarray], index: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        # Frequent words get small numbers.
+        # Frequent words get small numbers; equally frequent ones of a group
+        # get numbers in a row. Both make the packed numbers small.
         counts = np.zeros(len(index), np.int64)
         for n in numbers:
             np.add.at(counts, n, 1)
+        words = [w.encode() for w in index]
+        group = np.fromiter((zlib.crc32(w) % WORD_GROUPS for w in words), np.int32, len(words))
         place = np.empty(len(index), np.int32)
-        place[np.argsort(-counts, kind="stable")] = np.arange(len(index), dtype=np.int32)
+        by_word = np.array(sorted(range(len(words)), key=words.__getitem__), np.int32)
+        place[by_word[np.lexsort((group[by_word], -counts[by_word]))]] = np.arange(len(index), dtype=np.int32)
         table = pa.Table.from_batches(keys)
         rows = {name: table.column(i).combine_chunks() for i, name in enumerate(self.schema.names[1:-4])}
         yield self.rows(len(numbers), number, rows | {"numbers": pa.array([_pack(place[n]) for n in numbers], pa.binary())})
-        words = [w.encode() for w in index]
-        group = np.fromiter((zlib.crc32(w) % WORD_GROUPS for w in words), np.int32, len(words))
-        order = np.argsort(group, kind="stable")
+        order = np.lexsort((place, group))
         parts = [p for p in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(p)]
         texts = [[words[i] for i in part] for part in parts]
         columns = {
             "word_group": pa.array([group[p[0]] for p in parts], pa.int32()),
-            "slots": pa.array([_pack(place[p]) for p in parts], pa.binary()),
+            "slots": pa.array([_pack(np.diff(place[p], prepend=0)) for p in parts], pa.binary()),
             "sizes": pa.array([_pack(np.array([len(w) for w in t])) for t in texts], pa.binary()),
-            "words": pa.array([zlib.compress(b"".join(t), 1) for t in texts], pa.binary()),
+            "words": pa.array([zlib.compress(b"".join(t)) for t in texts], pa.binary()),
         }
         yield self.rows(len(parts), number, columns)
 
@@ -141,7 +145,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, keys: Sequence[str]
     read, so their names can't clash.
     """
     fields = [T.StructField(f"key_{i}", documents.schema[k].dataType) for i, k in enumerate(keys)]
-    # In rows with words, ``numbers`` are the numbers of these words.
+    # In rows with words, ``numbers`` are the steps between their numbers.
     packed = [T.StructField(n, T.BinaryType()) for n in ("numbers", "sizes", "words")]
     schema = T.StructType([T.StructField("block", T.LongType()), *fields, packed[0], T.StructField("word_group", T.IntegerType()), *packed[1:]])
     # Both branches below read the same shuffle. They pick their rows in task
@@ -160,7 +164,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, keys: Sequence[str]
         for batch in batches:
             sizes, ids = [], []
             for of, lengths, words in zip(*[batch.column(n).to_pylist() for n in ("word_group", "sizes", "words")], strict=True):
-                if of != group:
+                if of != group or len(known) > KNOWN_WORDS:
                     group, known = of, {}
                 at, data, found = np.concatenate([[0], np.cumsum(_unpack(lengths))]).tolist(), zlib.decompress(words), []
                 for a, b in zip(at, at[1:], strict=False):
@@ -177,7 +181,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, keys: Sequence[str]
 
     def assemble(rows: pa.Table, words: pa.Table) -> pa.Table:
         rows = rows.filter(rows.column("words").is_null())
-        slots, sizes, values = (np.concatenate([np.zeros(0, np.int64), *map(_unpack, words.column(n).to_pylist())]) for n in ("slots", "sizes", "ids"))
+        slots = np.concatenate([np.zeros(0, np.int64), *[np.cumsum(_unpack(s)) for s in words.column("slots").to_pylist()]])
+        sizes, values = (np.concatenate([np.zeros(0, np.int64), *map(_unpack, words.column(n).to_pylist())]) for n in ("sizes", "ids"))
         # Words in the order of their numbers.
         order = np.argsort(slots)
         values = _gather(values.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)]), order)
