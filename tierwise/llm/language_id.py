@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tierwise.llm.text_arrays import byte_table, slices, utf8
 
 UNDETERMINED = "und"
-# Labelled texts that one fit reads, dealt evenly to the languages.
-FIT_ROWS = 2400
+# Labelled texts that one fit reads: in all, and of one language.
+FIT_ROWS, FIT_ROWS_EACH = 2400, 600
 CENTROIDS = 4
 # A text is rejected below this part of the smallest cosine that a labelled
 # text has to its own language.
@@ -27,6 +27,8 @@ REJECT_BELOW = 0.25
 _DIMENSIONS = 1 << 12
 _LETTERS = byte_table(bytes([*range(0x61), *range(0x7B, 0x80)]))
 _SIZES = (2, 3, 4)
+# Texts whose counts are held at once.
+_ROWS = 512
 
 
 def ngram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -86,20 +88,23 @@ class LanguageModel:
         return self.owner[best], np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
 
-def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: int = FIT_ROWS, centroids: int = CENTROIDS) -> LanguageModel:
+def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: int = FIT_ROWS, rows_each: int = FIT_ROWS_EACH, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from labelled texts; rows without text, letters or label are left out.
 
-    Reads all labels and at most ``rows`` texts, chosen by the hash of the
-    text, the same ones on every run. Fails if no row is labelled.
+    Reads all labels and at most ``rows`` texts (``rows_each`` of a language),
+    chosen by the hash of the text, the same ones on every run. Fails if no
+    row is labelled.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.lower(text).alias("text"), F.xxhash64(text).alias("h"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
-    sample = usable.withColumn("n", place).where(F.col("n") <= rows).orderBy("n", "h", "lang").limit(rows).select("lang", "text").toArrow()
+    # Only hashes are sorted; the texts chosen are few enough to broadcast.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = usable.select("lang", "h").withColumn("n", place).where(F.col("n") <= rows_each).orderBy("n", "h", "lang").limit(rows).select("lang", "h").distinct()
+    sample = usable.join(F.broadcast(chosen), ["lang", "h"], "left_semi").orderBy("h", "lang").limit(rows).select("lang", "text").toArrow()
     if not len(sample):
         raise ValueError("no labelled text to learn languages from")
     names = np.array(sample.column("lang").to_pylist(), object)
     data, offsets = utf8(sample.column("text"))
-    counts = np.concatenate([ngram_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).astype(np.int32) for a, b in slices(offsets)])
+    counts = np.concatenate([ngram_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).astype(np.int32) for a, b in slices(offsets, most_rows=_ROWS)])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     languages = sorted(set(names))
     model = LanguageModel(languages, weights, np.zeros((0, _DIMENSIONS), np.float32), np.zeros(0, int), np.zeros(len(languages)))
@@ -122,7 +127,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     def predict(column: pa.Array) -> pa.Array:
         data, offsets = utf8(column)
         own, cosine = [], []
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, most_rows=_ROWS):
             o, c = model.nearest(ngram_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
             own.append(o)
             cosine.append(c)

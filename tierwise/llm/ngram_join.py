@@ -106,9 +106,8 @@ class InvertedLists:
     def search(self, grams: np.ndarray, alive: np.ndarray, similarity: int) -> np.ndarray:
         """Documents still alive whose similarity with a set is enough."""
         least = -(-similarity * len(grams) // 100)
-        at = np.searchsorted(self.grams, grams)
-        at = at[at < len(self.grams)]
-        lists = at[np.isin(self.grams[at], grams, assume_unique=True)]
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        lists = at[self.grams[at] == grams]
         if len(lists) < least:
             return np.zeros(0, np.int64)
         # A partner is missing from so few lists that it is in a short one.

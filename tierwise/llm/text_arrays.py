@@ -56,13 +56,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``most`` bytes each, or of one longer row."""
+def slices(offsets: np.ndarray, most: int = SLICE_BYTES, most_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``most`` bytes and ``most_rows`` rows each, or of
+    one longer row."""
     lo, rows = 0, len(offsets) - 1
     while lo < rows:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + most, "right")) - 1)
-        yield lo, min(hi, rows)
-        lo = min(hi, rows)
+        hi = min(hi, rows, lo + most_rows)
+        yield lo, hi
+        lo = hi
 
 
 class RollingHash:
