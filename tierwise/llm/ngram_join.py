@@ -28,7 +28,7 @@ SIMILARITY = 80
 # than 1 in 10^9; at 85 percent it is less than 1 in 10^12.
 BANDS, BAND_ROWS = 40, 4
 # N-grams that one block of documents holds.
-BLOCK_NGRAMS = 3_000_000
+BLOCK_NGRAMS = 1_500_000
 
 _INSIDE = byte_table(b" \t\n\v\f\r")
 _RNG = np.random.Generator(np.random.PCG64(5))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Rows are handled together until they hold this many bytes; a longer text is
 # handled alone, at about twelve times its own size in memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _STEP = 1 << 16
 _FACTOR = 0x9E3779B97F4A7C15
