@@ -1,9 +1,12 @@
 """File and database sinks, publishing, and plan shapes."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tierwise import jobs
 from tierwise.operators.weights import resolve_weights
 from tierwise.plans.engagement import ScoringRun
@@ -11,6 +14,7 @@ from tierwise.plans.publish import PublishTargets, StopRun, publish_run
 from tierwise.schemas import MEMBER_RESULT
 from tierwise.sinks.files import append_csv_history, read_member_csv, write_csv_snapshot
 from tierwise.sinks.jdbc import append_rows_jdbc, read_table_jdbc
+from tierwise.subjects import SUBJECTS
 
 from helpers import STANDARD_WEIGHTS, activity_rows, weight_rows
 
@@ -26,8 +30,9 @@ def test_csv_round_trip_keeps_names(spark, scratch):
     back = sorted((r["vipId"], r["name"]) for r in read_member_csv(spark, path).collect())
     assert back == sorted((i, n) for i, n in enumerate(names))
     hist = os.path.join(scratch, "hist")
-    append_csv_history(df, hist)
-    append_csv_history(df, hist)
+    append_csv_history(df, hist, "first")
+    append_csv_history(df, hist, "second")
+    append_csv_history(df, hist, "second")
     assert read_member_csv(spark, hist).count() == 2 * len(names)
 
 
@@ -68,6 +73,58 @@ def test_publish_resumes_without_doubling(spark, scratch):
     assert len(line) == 1 and line[0]["value"].count("====") == 3
 
 
+@pytest.mark.parametrize("lost", ["history:4", "ranges:4"])
+def test_stop_between_append_and_log_entry(spark, scratch, monkeypatch, lost):
+    from tierwise.plans import publish
+
+    activity, config = _inputs(spark)
+    targets = PublishTargets(scratch, jdbc_url="jdbc:derby:memory:tierwise_test_lost;create=true", jdbc_table=f"t{lost[0]}")
+    log, seen = publish._log_step, []
+
+    def log_or_stop(spark, targets, run_id, step):
+        if step == lost:
+            raise StopRun(step)
+        log(spark, targets, run_id, step)
+
+    def note(step):
+        seen.append(step)
+        if step == lost:
+            raise StopRun(step)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "_log_step", log_or_stop)
+        with pytest.raises(StopRun):
+            publish_run(activity, config, targets, run_id="r", on_step=note)
+    rows = publish_run(activity, config, targets, run_id="r", on_step=seen.append).count()
+    assert sum(read_member_csv(spark, targets.history(s.csv_name)).count() for s in SUBJECTS) == rows
+    assert read_table_jdbc(spark, targets.jdbc_url, targets.jdbc_table).count() == 4
+    # Snapshots run again on the restart, in the same order.
+    assert [int(s[-1]) for s in seen if s.startswith("snapshot")][-4:] == [2, 4, 3, 1]
+
+
+def test_jobs_follow_files_added_from_outside(spark, scratch):
+    activity, config = _inputs(spark)
+    folder = os.path.join(scratch, "tables")
+    activity.write.parquet(f"{folder}/member_activity.parquet")
+    config.write.parquet(f"{folder}/weight_config.parquet")
+    totals = lambda: {r["classification"]: r["total"] for r in jobs.subject_totals(spark, folder).collect()}
+    members = lambda: {r["vipId"]: r["freq"] for r in jobs.voucher_tiers(spark, folder).collect()}
+    before, freq = totals(), members()
+    for name in os.listdir(f"{folder}/member_activity.parquet"):
+        if name.startswith("part-"):
+            shutil.copy(f"{folder}/member_activity.parquet/{name}", f"{folder}/member_activity.parquet/part-more-{name[5:]}")
+    assert totals() == {k: 2 * v for k, v in before.items()}
+    assert members() == {k: 2 * v for k, v in freq.items()}
+
+
+def test_reads_only_what_the_job_needs(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "vipId" not in plan(jobs.subject_totals(spark, folder))
+    written = jobs.unscored_activity_rows(spark, folder)
+    assert written.inputFiles() and written.count() > 0
+
+
 def test_scan_prunes_and_pushes_filters(spark, data_root):
     run = jobs.scoring_run(spark, f"{data_root}/sf0.001")
     plan = run.members._jdf.queryExecution().executedPlan().toString()

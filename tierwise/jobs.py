@@ -23,6 +23,7 @@ from tierwise.plans.engagement import ScoringRun
 from tierwise.plans.publish import PublishTargets, publish_run
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import join_on_keys, localize, work_dir
+from tierwise.sinks.files import write_totals_text
 from tierwise.sinks.jdbc import append_ranges_jdbc
 from tierwise.sources.tables import read_activity, read_brand_shards, read_weight_config, table_path
 from tierwise.subjects import (
@@ -82,8 +83,7 @@ def weighted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject: the pooled total of weighted values and the row count."""
-    run = scoring_run(spark, tables_dir)
-    return run.totals.select("classification", "total", "rows")
+    return scoring_run(spark, tables_dir).row_totals.select("classification", "total", "rows")
 
 
 def member_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,9 +170,12 @@ def range_summary(
     return rows
 
 
-def totals_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-line text of the four subject totals."""
-    return scoring_run(spark, tables_dir).totals_line()
+def totals_line(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The one-line text of the four subject totals, which replaces the text
+    file at ``out`` (by default in a new work folder) and is read back."""
+    out = out or work_dir(spark, "totals")
+    write_totals_text(scoring_run(spark, tables_dir).totals_line(), out)
+    return spark.read.text(out)
 
 
 # -- activity reports ---------------------------------------------------------
@@ -208,9 +211,12 @@ def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ar.late_rows_by_day(_activity(spark, tables_dir))
 
 
-def unscored_activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity rows no subject can score, with the reason."""
-    return ar.unscored_rows(_activity(spark, tables_dir))
+def unscored_activity_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Activity rows no subject can score, with the reason. They replace the
+    quarantine table at ``out`` (by default in a new work folder)."""
+    out = out or work_dir(spark, "quarantine")
+    ar.unscored_rows(_activity(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def member_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

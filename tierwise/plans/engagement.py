@@ -32,6 +32,7 @@ from tierwise.operators.scoring import (
     status_frame,
     status_rows,
     subject_totals,
+    totals_from_rows,
     totals_line,
     weighted_activity,
 )
@@ -39,6 +40,7 @@ from tierwise.operators.weights import FACTORS_SCHEMA, PARAMS_SCHEMA, factor_row
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import collect_small, join_on_keys, keep, local_frame
 from tierwise.subjects import (
+    SUBJECT_BY_CODE,
     DEFAULT_BRAND_ID,
     DEFAULT_SHARDING_ID,
     HIGH_CUT_RANK,
@@ -138,6 +140,14 @@ class ScoringRun:
             return keep(self.member_table)
         return keep(member_frequency(self.weighted, self.group_cols))
 
+    @property
+    def row_totals(self) -> DataFrame:
+        """Per group and subject: total and rows, summed straight from the
+        activity rows where the run has them, without a table of members."""
+        if self.activity is None:
+            return self.totals
+        return totals_from_rows(self.weighted, self.group_cols)
+
     @cached_property
     def _totals_query(self) -> DataFrame:
         return subject_totals(self.members, self.group_cols)
@@ -267,7 +277,7 @@ class ScoringRun:
     def totals_line(self) -> DataFrame:
         """The totals text of the run (see
         :func:`tierwise.operators.scoring.totals_line`)."""
-        return totals_line(self.totals)
+        return totals_line(self.row_totals)
 
     def release(self):
         """Drop the persisted member table."""
@@ -280,7 +290,8 @@ def subject_tiers(activity: DataFrame, config: DataFrame, code: int) -> DataFram
     weight configuration; empty when the subject is not ok."""
     from tierwise.operators.weights import resolve_weights
 
-    run = ScoringRun(activity, resolve_weights(config))
+    own = list(SUBJECT_BY_CODE[code].act_types)
+    run = ScoringRun(activity.where(F.col("actType").isin(own)), resolve_weights(config))
     return run.results().where(F.col("classification") == code)
 
 

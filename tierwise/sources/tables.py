@@ -77,9 +77,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _load(spark: SparkSession, source: str) -> DataFrame:
-    """A catalog table by name, or Parquet files by path."""
+    """A catalog table by name, or Parquet files by path, as it is now: what
+    the session cached from an earlier state of the source is dropped."""
     if "/" in source or source.endswith(".parquet"):
+        spark.catalog.refreshByPath(source)
         return spark.read.parquet(source)
+    spark.catalog.refreshTable(source)
     return spark.table(source)
 
 
