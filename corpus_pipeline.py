@@ -15,6 +15,9 @@ from tierwise.llm.decontamination import decontaminate
 from tierwise.llm.jobs import rank_file
 from tierwise.session import work_dir
 
+# Smaller blocks than the default: the texts are decoded in the same tasks.
+TOKEN_BLOCK_CHARS = 6_000_000
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in."""
@@ -45,7 +48,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     ranks = byte_bpe.read_ranks(rank_file())
-    return byte_bpe.encode(docs, ranks).withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks).cast("string"))
+    return byte_bpe.encode(docs, ranks, block_chars=TOKEN_BLOCK_CHARS).withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks).cast("string"))
 
 
 STAGES = [
