@@ -30,6 +30,9 @@ QUERIES = {
     "member_name_conflicts": jobs.member_name_conflicts,
     "activity_quality_report": jobs.activity_quality_report,
     "stream_daily_rollup_upsert": stream_jobs.stream_daily_rollup_upsert,
+    "member_retention_cohorts": jobs.member_retention_cohorts,
+    "repaired_activity": jobs.repaired_activity,
+    "stream_closed_days": stream_jobs.stream_closed_days,
     "stream_subject_totals": stream_jobs.stream_subject_totals,
 }
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierwise.operators.activity_reports import daily_member_code_rollup
@@ -99,20 +100,49 @@ def test_streamed_tiers_end_equal_to_the_batch_run(spark, data_root, scratch):
 
 
 def test_closed_days_carry_final_counts(spark, scratch):
-    act = activity_rows(spark, _rows())
+    """With one file per batch, files arrive out of order and closed days
+    are emitted again; in any session time zone, the last word is complete."""
+    act = activity_rows(spark, _rows()).repartition(6)
     landing = os.path.join(scratch, "landing")
-    sj.replay_in_load_order(act, landing, slices=4)
+    act.write.parquet(landing)
     base = os.path.join(scratch, "daily")
-    sj.run_to_end(sj.daily_counts_stream(sj.activity_stream(spark, landing), base, 3))
-    final = {(r["statDate"], r["actType"]): (r["rows"], r["sum_count"]) for r in sj.counts_store(spark, base).read().collect()}
-    closed = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(base, "closed")).collect()
-    assert closed
-    seen = set()
-    for r in closed:
-        key = (r["statDate"], r["actType"])
-        assert key not in seen
-        seen.add(key)
-        assert (r["rows"], r["sum_count"]) == final[key]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        sj.run_to_end(sj.daily_counts_stream(sj.activity_stream(spark, landing, 1), base, 3))
+        closed = {(r["statDate"], r["actType"]): r["rows"] for r in sj.closed_days(spark, base).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    newest = max(r[7] for r in _rows())
+    want = {}
+    for row in _rows():
+        close = dt.datetime.combine(row[6], dt.time()) + dt.timedelta(days=3)
+        if row[7] < close <= newest:
+            want[(row[6], row[4])] = want.get((row[6], row[4]), 0) + 1
+    assert closed == want
+
+
+@pytest.mark.parametrize("job", [
+    sj.stream_member_scores, sj.stream_subject_totals, sj.stream_engagement_tiers, sj.stream_daily_code_counts,
+    sj.stream_late_row_quarantine, sj.stream_daily_rollup_upsert, sj.stream_closed_days,
+])
+def test_a_second_call_with_the_same_base_adds_nothing(spark, data_root, scratch, job):
+    base = os.path.join(scratch, "again")
+    first = _sorted(job(spark, f"{data_root}/sf0.001", base=base))
+    assert first and _sorted(job(spark, f"{data_root}/sf0.001", base=base)) == first
+
+
+def test_superseded_versions_are_removed(spark, scratch):
+    table = sj.VersionedTable(spark, os.path.join(scratch, "v"), spark.range(1).schema, ["id"])
+    sums = sj.SummedTable(spark, os.path.join(scratch, "s"), spark.range(1).selectExpr("id", "id AS n").schema, ["id"], ["n"], 2)
+    for batch in range(7):
+        table.replace_all(batch, spark.range(batch))
+        sums.add(batch, spark.range(3).selectExpr("id", "1L AS n"))
+    assert len([f for f in os.listdir(table.path) if f.startswith("v=")]) == 2
+    assert len(os.listdir(os.path.join(sums.path, "base"))) == 2
+    for t in (sums, sj.SummedTable(spark, sums.path, sums.schema, ["id"], ["n"], 2)):
+        assert sorted(map(tuple, t.read().collect())) == [(0, 7), (1, 7), (2, 7)]
+    assert sj.VersionedTable(spark, table.path, table.schema, ["id"]).read().count() == 6
 
 
 def test_empty_table_streams_to_empty_results(spark, scratch):

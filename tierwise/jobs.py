@@ -229,6 +229,17 @@ def daily_member_code_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ar.daily_member_code_rollup(_activity(spark, tables_dir))
 
 
+def member_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many members of each starting month are active in later months."""
+    return ar.member_retention_cohorts(read_activity(spark, table_path(tables_dir, "member_activity")))
+
+
+def repaired_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity with one name per member id and no repeated rows, to score
+    in place of the table as landed."""
+    return ar.repaired_activity(read_activity(spark, table_path(tables_dir, "member_activity")))
+
+
 def daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct active members and rows per activity day."""
     return ar.daily_active_members(_activity(spark, tables_dir))

@@ -164,3 +164,41 @@ def approx_daily_active_members(activity: DataFrame, rsd: float = 0.01) -> DataF
     return activity.groupBy("statDate").agg(
         F.approx_count_distinct(member_key_struct(), rsd).cast("double").alias("members_estimate")
     )
+
+
+def member_retention_cohorts(activity: DataFrame) -> DataFrame:
+    """Members by the month of their first activity (``cohort``) and how many
+    of them are active in each month from then on. Rows of any code and count
+    make a member active; months without active members give no row."""
+    active = activity.select(*MEMBER_KEYS, F.trunc("statDate", "month").alias("month")).distinct()
+    # A member's months are few, so they travel as one array.
+    per_member = active.groupBy(*MEMBER_KEYS).agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    counts = per_member.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("members")
+    )
+    sizes = counts.where("month = cohort").select("cohort", F.col("members").alias("cohort_members"))
+    return counts.join(sizes, "cohort").select("cohort", "month", "members", "cohort_members")
+
+
+def repaired_activity(activity: DataFrame) -> DataFrame:
+    """Activity with one name for each member id and without repeated rows.
+
+    All rows of a ``vipId`` take the name that was loaded last, among several
+    the lowest in code point order; NULL names count only where an id has no
+    other. Rows without a ``vipId`` keep their name. Rows that are then equal
+    in every column become one."""
+    # Reduced to ids and names first, so a card with very many rows reaches
+    # the choice of a name as a few rows. Only ids with several names join.
+    names = activity.where("vipId IS NOT NULL").groupBy("vipId", "name").agg(F.max("loadTime").alias("_last"))
+    age = F.when(F.col("name").isNotNull(), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - _last"))
+    chosen = (
+        names.groupBy("vipId")
+        .agg(
+            F.min(F.when(F.col("name").isNotNull(), F.struct(age.alias("age"), F.col("name").alias("name")))).alias("_c"),
+            F.count(F.lit(1)).alias("_names"),
+        )
+        .where("_names > 1")
+        .select("vipId", F.col("_c.name").alias("_name"))
+    )
+    renamed = activity.join(chosen, "vipId", "left").withColumn("name", F.coalesce("_name", "name"))
+    return renamed.select(*ACTIVITY_COLUMNS).distinct()

@@ -39,6 +39,9 @@ _FILES = {
     "stream_subject_totals": ("subject_totals", True),
     "stream_daily_rollup_upsert": ("daily_member_code_rollup", False),
     "stream_daily_code_counts": ("on_time_daily_code_counts", False),
+    "member_retention_cohorts": ("member_retention_cohorts", False),
+    "repaired_activity": ("repaired_activity", False),
+    "stream_closed_days": ("closed_days_by_week", False),
     "stream_late_row_quarantine": ("late_rows_after_allowance", False),
 }
 

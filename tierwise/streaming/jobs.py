@@ -10,14 +10,19 @@ are replaced per batch.
 
 ``replay_in_load_order`` lands an existing activity table in ``loadTime``
 slices, which backfills these jobs with the table's history in arrival
-order. Each job function here takes a folder of tables, replays its
-activity into a fresh landing folder and runs the stream to the end of the
-landed files, returning the final state.
+order. Each job function here runs the stream to the end of the files in
+``landing_dir`` and returns the final state. Without a landing folder, the
+activity in the folder of tables is landed below ``base`` first, once: a call
+with the same ``base`` resumes and adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +31,7 @@ from tierwise.operators.activity_reports import ACTIVITY_COLUMNS, daily_member_c
 from tierwise.operators.scoring import member_frequency, weighted_activity
 from tierwise.operators.weights import code_factors, resolve_weights
 from tierwise.plans.engagement import ScoringRun
-from tierwise.session import collect_small, localize, work_dir
+from tierwise.session import localize, work_dir
 from tierwise.sources.tables import read_activity, read_weight_config, table_path
 from tierwise.streaming.store import SummedTable, VersionedTable
 from tierwise.subjects import MEMBER_KEYS
@@ -34,6 +39,11 @@ from tierwise.subjects import MEMBER_KEYS
 DEFAULT_ALLOWANCE_DAYS = 3
 
 
+def _moment(value: dt.datetime) -> Column:
+    """A ``loadTime`` value as a literal that no time zone setting shifts."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def replay_in_load_order(activity: DataFrame, landing_dir: str, slices: int = 4) -> None:
     """Write ``activity`` into ``landing_dir`` as ``slices`` successive
     batches of files, each holding the next range of ``loadTime``. Each
@@ -52,22 +62,20 @@ def replay_in_load_order(activity: DataFrame, landing_dir: str, slices: int = 4)
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col("loadTime") >= F.lit(lo))
+            cond = cond & (F.col("loadTime") >= _moment(lo))
         if hi is not None:
-            cond = cond & (F.col("loadTime") < F.lit(hi))
+            cond = cond & (F.col("loadTime") < _moment(hi))
         part = activity.where(cond).sortWithinPartitions("loadTime")
         part.write.mode("append").parquet(f"{landing_dir.rstrip('/')}/slice={i:05d}")
 
 
-def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Activity rows landing in ``landing_dir``, oldest files first."""
-    return (
-        spark.readStream.schema(schemas.ACTIVITY)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-        .select(*ACTIVITY_COLUMNS)
-    )
+def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 16) -> DataFrame:
+    """Activity rows landing in ``landing_dir``, oldest files first; all
+    files that have landed make one batch when ``files_per_batch`` is None."""
+    reader = spark.readStream.schema(schemas.ACTIVITY).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir).select(*ACTIVITY_COLUMNS)
 
 
 def run_to_end(writer) -> None:
@@ -76,11 +84,19 @@ def run_to_end(writer) -> None:
     query.awaitTermination()
 
 
-def _landed(spark: SparkSession, tables_dir: str, base: str):
-    activity = read_activity(spark, table_path(tables_dir, "member_activity"))
-    landing = f"{base}/landing"
-    replay_in_load_order(activity, landing)
-    return activity_stream(spark, landing)
+def _landed(spark: SparkSession, tables_dir: str, base: str, landing_dir: str | None):
+    if landing_dir is None:
+        # The folder is on record once all slices are in it, so a landing
+        # that was stopped halfway is started anew elsewhere.
+        record = VersionedTable(spark, f"{base}/landed", T.StructType([T.StructField("folder", T.StringType())]), [])
+        landed = record.read().first()
+        if landed is None:
+            landing_dir = f"{base}/landing-{uuid.uuid4().hex[:12]}"
+            replay_in_load_order(read_activity(spark, table_path(tables_dir, "member_activity")), landing_dir)
+            record.replace_all(0, spark.createDataFrame([(landing_dir,)], record.schema))
+        else:
+            landing_dir = landed["folder"]
+    return activity_stream(spark, landing_dir)
 
 
 def _weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +130,12 @@ def member_store(spark: SparkSession, base: str) -> SummedTable:
     )
 
 
-def stream_member_scores(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_member_scores(spark: SparkSession, tables_dir: str, base: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """Member sums kept current by the stream; scores from the stored sums."""
     base = base or work_dir(spark, "stream-scores")
     weights = _weights(spark, tables_dir)
     store = member_store(spark, base)
-    run_to_end(member_sums_stream(_landed(spark, tables_dir, base), weights, store, f"{base}/checkpoint"))
+    run_to_end(member_sums_stream(_landed(spark, tables_dir, base, landing_dir), weights, store, f"{base}/checkpoint"))
     run = ScoringRun.from_members(store.read(), weights)
     return run.scores.select(*MEMBER_KEYS, "classification", "freq", "fraction")
 
@@ -134,12 +150,12 @@ _TOTALS_SCHEMA = T.StructType(
 )
 
 
-def stream_subject_totals(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_subject_totals(spark: SparkSession, tables_dir: str, base: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """Running subject totals and row counts over the activity stream."""
     base = base or work_dir(spark, "stream-totals")
     weights = _weights(spark, tables_dir)
     store = VersionedTable(spark, f"{base}/totals", _TOTALS_SCHEMA, ["classification"])
-    weighted = weighted_activity(_landed(spark, tables_dir, base), localize(code_factors(weights)))
+    weighted = weighted_activity(_landed(spark, tables_dir, base, landing_dir), localize(code_factors(weights)))
     totals = weighted.groupBy("classification").agg(
         F.sum("value").alias("sum_value"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
@@ -158,7 +174,7 @@ def stream_subject_totals(spark: SparkSession, tables_dir: str, base: str | None
     )
 
 
-def stream_engagement_tiers(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_engagement_tiers(spark: SparkSession, tables_dir: str, base: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """Members re-tiered after every batch over all rows seen so far; the
     member snapshot is replaced each batch."""
     base = base or work_dir(spark, "stream-tiers")
@@ -173,7 +189,7 @@ def stream_engagement_tiers(spark: SparkSession, tables_dir: str, base: str | No
         snapshot.replace_all(batch_id, run.results())
         run.release()
 
-    stream = _landed(spark, tables_dir, base)
+    stream = _landed(spark, tables_dir, base, landing_dir)
     run_to_end(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(each_batch))
     return snapshot.read()
 
@@ -203,8 +219,10 @@ def counts_store(spark: SparkSession, base: str) -> SummedTable:
 
 def daily_counts_stream(stream: DataFrame, base: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS):
     """Daily counts per activity code from on-time rows; late rows go to the
-    quarantine table; a day is emitted to ``closed`` once the stream's
-    progress in ``loadTime`` has passed its allowance."""
+    quarantine table. A day is emitted to ``closed`` once the stream's
+    progress in ``loadTime`` has passed its allowance, and again, whole, by
+    every later batch that still brings on-time rows for it, as happens when
+    files arrive out of order."""
     spark = stream.sparkSession
     counts = counts_store(spark, base)
     progress = VersionedTable(spark, f"{base}/progress", T.StructType([T.StructField("loadTime", T.TimestampNTZType())]), [])
@@ -223,31 +241,87 @@ def daily_counts_stream(stream: DataFrame, base: str, allowance_days: int = DEFA
             )
         )
         counts.add(batch_id, delta)
-        before = collect_small(progress.latest_before(batch_id))
-        prev = before[0]["loadTime"] if before else None
-        seen = df.agg(F.max("loadTime").alias("loadTime"))
-        if prev is not None:
-            seen = seen.select(F.greatest(F.col("loadTime"), F.lit(prev)).alias("loadTime"))
-        now = collect_small(seen)[0]["loadTime"]
+        before = progress.latest_before(batch_id).first()
+        prev = before["loadTime"] if before else None
+        newest = df.agg(F.max("loadTime")).first()[0]
+        now = max((t for t in (prev, newest) if t is not None), default=None)
         progress.replace_all(batch_id, spark.createDataFrame([(now,)], progress.schema))
-        if now is not None:
-            close = F.date_add(F.col("statDate"), allowance_days).cast("timestamp_ntz")
-            window = close <= F.lit(now)
-            if prev is not None:
-                window = window & (close > F.lit(prev))
-            counts.read(batch_id).where(window).write.mode("overwrite").parquet(
-                f"{base}/closed/batch={batch_id:020d}"
-            )
+        if now is None:
+            return
+        close = F.date_add(F.col("statDate"), allowance_days).cast("timestamp_ntz")
+        closed = counts.read(batch_id).where(close <= _moment(now))
+        if prev is not None:
+            added = counts.delta(batch_id).select("statDate", F.lit(True).alias("_added")).distinct()
+            closed = closed.join(added, "statDate", "left").where((close > _moment(prev)) | F.col("_added")).drop("_added")
+        closed.withColumn("progress", _moment(now)).write.mode("overwrite").parquet(f"{base}/closed/batch={batch_id:020d}")
 
     return stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(each_batch)
 
 
-def stream_daily_code_counts(
+_EMITTED_SCHEMA = T.StructType(
+    [*_COUNTS_SCHEMA.fields, T.StructField("progress", T.TimestampNTZType()), T.StructField("batch", T.LongType())]
+)
+
+
+def emitted_days(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that the daily counts stream emitted to ``closed``: the
+    counts, the ``loadTime`` the stream had reached and the batch."""
+    try:
+        return spark.read.schema(_EMITTED_SCHEMA).parquet(f"{base}/closed")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _EMITTED_SCHEMA)
+
+
+def closed_days(spark: SparkSession, base: str) -> DataFrame:
+    """The counts of each closed day as last emitted."""
+    values = [f.name for f in _COUNTS_SCHEMA.fields if f.name not in ("statDate", "actType")]
+    latest = emitted_days(spark, base).groupBy("statDate", "actType").agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    return latest.select("statDate", "actType", "v.*")
+
+
+def stream_closed_days(
     spark: SparkSession, tables_dir: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS, base: str | None = None
+) -> DataFrame:
+    """When each day's counts become final if activity is loaded once a
+    week: every closed day and activity code with the Monday of the week
+    whose batch closed it. Weeks land one after another, each as one batch."""
+    base = base or work_dir(spark, "stream-weeks")
+    activity = read_activity(spark, table_path(tables_dir, "member_activity"))
+    week = F.trunc(F.to_date("loadTime"), "week")
+    landed = VersionedTable(spark, f"{base}/landed", T.StructType([T.StructField("week", T.DateType())]), [])
+    # One row per calendar week, however many rows there are.
+    weeks = [r["week"] for r in activity.select(week.alias("week")).distinct().orderBy("week").collect()]
+    for monday in weeks:
+        number = monday.toordinal()
+        if number > max(landed.committed(), default=0):
+            start = dt.datetime.combine(monday, dt.time())
+            rows = activity.where((F.col("loadTime") >= _moment(start)) & (F.col("loadTime") < _moment(start + dt.timedelta(days=7))))
+            rows.write.mode("overwrite").parquet(f"{base}/landing/week={monday}")
+            landed.replace_all(number, spark.createDataFrame([(monday,)], landed.schema))
+        elif number < max(landed.committed()):
+            continue
+        run_to_end(daily_counts_stream(activity_stream(spark, f"{base}/landing", None), base, allowance_days))
+    return emitted_days(spark, base).select(
+        F.trunc(F.to_date("progress"), "week").alias("batch"),
+        "statDate",
+        "actType",
+        "rows",
+        F.when(F.col("counted") > 0, F.col("sum_count")).alias("total_count"),
+    )
+
+
+def stream_daily_code_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    allowance_days: int = DEFAULT_ALLOWANCE_DAYS,
+    base: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Final daily counts per activity code over the on-time rows."""
     base = base or work_dir(spark, "stream-daily")
-    run_to_end(daily_counts_stream(_landed(spark, tables_dir, base), base, allowance_days))
+    run_to_end(daily_counts_stream(_landed(spark, tables_dir, base, landing_dir), base, allowance_days))
     counts = counts_store(spark, base).read()
     return counts.select(
         "statDate",
@@ -258,11 +332,15 @@ def stream_daily_code_counts(
 
 
 def stream_late_row_quarantine(
-    spark: SparkSession, tables_dir: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS, base: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    allowance_days: int = DEFAULT_ALLOWANCE_DAYS,
+    base: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Rows that arrived too late for the daily stream counts."""
     base = base or work_dir(spark, "stream-daily")
-    run_to_end(daily_counts_stream(_landed(spark, tables_dir, base), base, allowance_days))
+    run_to_end(daily_counts_stream(_landed(spark, tables_dir, base, landing_dir), base, allowance_days))
     schema = T.StructType([*schemas.ACTIVITY.fields, T.StructField("delay_days", T.IntegerType())])
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{base}/quarantine")
 
@@ -290,9 +368,9 @@ def rollup_store(spark: SparkSession, base: str) -> SummedTable:
     return SummedTable(spark, f"{base}/rollup", _ROLLUP_SCHEMA, [*MEMBER_KEYS, "actType", "statDate"], ["count", "rows"])
 
 
-def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_daily_rollup_upsert(spark: SparkSession, tables_dir: str, base: str | None = None, landing_dir: str | None = None) -> DataFrame:
     """The stored daily rollup after the whole table has streamed."""
     base = base or work_dir(spark, "stream-rollup")
     store = rollup_store(spark, base)
-    run_to_end(rollup_stream(_landed(spark, tables_dir, base), store, f"{base}/checkpoint"))
+    run_to_end(rollup_stream(_landed(spark, tables_dir, base, landing_dir), store, f"{base}/checkpoint"))
     return store.read()
