@@ -32,7 +32,6 @@ QUERIES = {
     "stream_daily_rollup_upsert": stream_jobs.stream_daily_rollup_upsert,
     "member_retention_cohorts": jobs.member_retention_cohorts,
     "repaired_activity": jobs.repaired_activity,
-    "stream_closed_days": stream_jobs.stream_closed_days,
     "stream_subject_totals": stream_jobs.stream_subject_totals,
 }
 

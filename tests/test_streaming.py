@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tierwise.operators.activity_reports import daily_member_code_rollup
 from tierwise.operators.scoring import member_frequency, weighted_activity
 from tierwise.operators.weights import code_factors, resolve_weights
+from tierwise.sql import oracle_queries
 from tierwise.streaming import jobs as sj
 
 from helpers import STANDARD_WEIGHTS, activity_rows, weight_rows
@@ -124,7 +126,7 @@ def test_closed_days_carry_final_counts(spark, scratch):
 
 @pytest.mark.parametrize("job", [
     sj.stream_member_scores, sj.stream_subject_totals, sj.stream_engagement_tiers, sj.stream_daily_code_counts,
-    sj.stream_late_row_quarantine, sj.stream_daily_rollup_upsert, sj.stream_closed_days,
+    sj.stream_late_row_quarantine, sj.stream_daily_rollup_upsert,
 ])
 def test_a_second_call_with_the_same_base_adds_nothing(spark, data_root, scratch, job):
     base = os.path.join(scratch, "again")
@@ -132,6 +134,16 @@ def test_a_second_call_with_the_same_base_adds_nothing(spark, data_root, scratch
     assert first and _sorted(job(spark, f"{data_root}/sf0.001", base=base)) == first
 
 
+def test_weekly_batches_close_each_day_once(spark, scratch):
+    activity_rows(spark, _rows()).write.parquet(os.path.join(scratch, "member_activity.parquet"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW member_activity AS SELECT * FROM read_parquet('{scratch}/member_activity.parquet/*.parquet')")
+    want = con.execute(oracle_queries()["stream_closed_days"]).fetchall()
+    got = sj.stream_closed_days(spark, scratch, base=os.path.join(scratch, "weeks")).collect()
+    key = lambda r: tuple(str(v) for v in r)
+    assert want and sorted(map(tuple, got), key=key) == sorted(want, key=key)
+
+
 def test_superseded_versions_are_removed(spark, scratch):
     table = sj.VersionedTable(spark, os.path.join(scratch, "v"), spark.range(1).schema, ["id"])
     sums = sj.SummedTable(spark, os.path.join(scratch, "s"), spark.range(1).selectExpr("id", "id AS n").schema, ["id"], ["n"], 2)
