@@ -110,14 +110,19 @@ class Matcher:
         _, _, hashes, first = words(data, offsets, _INSIDE)
         read = [(name, hashes[a:b].tolist()) for (name, _), a, b in zip(items, first, first[1:], strict=False) if a < b]
         self.automaton = SuffixAutomaton(read, window)
-        self.shortest = min((min(window, len(item)) for _, item in read), default=0)
+        sizes = {min(window, len(item)) for _, item in read}
+        self.single = 1 in sizes
+        # Windows of one word aside, as those need no neighbours.
+        self.shortest = min(sizes - {1}, default=2)
         # Word pairs of the items, as bits: a run of words with an unknown
         # pair between them can't be inside one window.
         self.pairs = np.zeros(1 << _FILTER_BITS, bool)
         for _, item in read:
             part = np.array(item, np.uint64)
             self.pairs[self._pair(part[:-1], part[1:])] = True
-            self.pairs[self._pair(part, part)] |= self.shortest == 1
+            if min(window, len(item)) == 1:
+                # A window of one word is in there as a pair with itself.
+                self.pairs[self._pair(part, part)] = True
 
     @staticmethod
     def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -125,16 +130,16 @@ class Matcher:
 
     def runs(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Start and end of the runs of words that may hold a window."""
-        if not self.shortest or not len(hashes):
+        if not len(hashes):
             return np.zeros((0, 2), np.int64)
-        if self.shortest == 1:
-            known = np.flatnonzero(self.pairs[self._pair(hashes, hashes)])
-            return np.stack([known, known + 1], 1) if len(known) else np.zeros((0, 2), np.int64)
         joined = np.zeros(len(hashes) + 1, bool)
         joined[1:-1] = self.pairs[self._pair(hashes[:-1], hashes[1:])]
         joined[first] = False
         cuts = np.flatnonzero(~joined)
-        return np.stack([cuts[:-1], cuts[1:]], 1)[np.diff(cuts) >= self.shortest]
+        kept = np.diff(cuts) >= self.shortest
+        if self.single:
+            kept |= np.logical_or.reduceat(self.pairs[self._pair(hashes, hashes)], cuts[:-1])
+        return np.stack([cuts[:-1], cuts[1:]], 1)[kept]
 
     def match(self, data: np.ndarray, offsets: np.ndarray) -> list[dict]:
         """For each text its number of words, its hit stretches of words and
