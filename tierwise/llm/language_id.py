@@ -91,15 +91,15 @@ class LanguageModel:
 def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: int = FIT_ROWS, rows_each: int = FIT_ROWS_EACH, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from labelled texts; rows without text, letters or label are left out.
 
-    Reads all labels and at most ``rows`` texts (``rows_each`` of a language),
-    chosen by the hash of the text, the same ones on every run. Fails if no
-    row is labelled.
+    Reads all labels and at most ``rows`` different texts (``rows_each`` of a
+    language), chosen by the hash of the text, the same ones on every run.
+    Copies of a text count once. Fails if no row is labelled.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.lower(text).alias("text"), F.xxhash64(text).alias("h"))
     # Only hashes are sorted; the texts chosen are few enough to broadcast.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = usable.select("lang", "h").withColumn("n", place).where(F.col("n") <= rows_each).orderBy("n", "h", "lang").limit(rows).select("lang", "h").distinct()
-    sample = usable.join(F.broadcast(chosen), ["lang", "h"], "left_semi").orderBy("h", "lang").limit(rows).select("lang", "text").toArrow()
+    chosen = usable.select("lang", "h").distinct().withColumn("n", place).where(F.col("n") <= rows_each).orderBy("n", "h", "lang").limit(rows).select("lang", "h")
+    sample = usable.join(F.broadcast(chosen), ["lang", "h"], "left_semi").groupBy("lang", "h").agg(F.min("text").alias("text")).orderBy("h", "lang").select("lang", "text").toArrow()
     if not len(sample):
         raise ValueError("no labelled text to learn languages from")
     names = np.array(sample.column("lang").to_pylist(), object)
