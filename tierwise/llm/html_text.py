@@ -2,7 +2,8 @@
 
 The first pass labels each block by where it stands, its length, its share of
 stop words and its share of link text. The second gives short, undecided
-blocks the label of their nearest decided neighbour.
+blocks the label of their nearest decided neighbour. Stop words decide only on
+pages that are mostly in a language they are listed for.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ _STOP_WORDS = frozenset(
     "al como con del el ella ellos entre era esta este fue ha la las lo los más muy no nos o para pero por porque sin sobre su sus también una y ya "
     "che di gli non per sono uno è com do da em mais não os uma het een van dat niet zijn".split()
 )
+# In a class such as "has-sidebar" these tell of the layout, not of the element.
+_LAYOUT = re.compile(r"\b(?:has|have|with|without|no)[-_][\w-]+")
+# Characters that say about as much as three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 _SHORT, _STOP_SHARE, _LINK_SHARE = 70, 0.2, 0.4
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>?|<[!?][^>]*>?""", re.S)
@@ -53,28 +58,69 @@ class Block:
     heading: bool
     boilerplate: bool
     article: bool
+    # The elements around it that a word marks as boilerplate.
+    marks: tuple[int, ...] = ()
 
+    @property
+    def size(self) -> int:
+        return len(self.text) + 2 * len(_DENSE.findall(self.text))
 
-def _is_boilerplate(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _BOILERPLATE_TAGS or tag == "header" and not inside_article:
-        return True
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return tag not in ("html", "body", "main") and not words.isdisjoint(_BOILERPLATE_WORDS)
+    @property
+    def linked(self) -> float:
+        return min(1.0, self.link_chars / len(self.text))
+
+
+def _is_boilerplate(tag: str, inside_article: bool) -> bool:
+    return tag in _BOILERPLATE_TAGS or tag == "header" and not inside_article
+
+
+def _is_marked(tag: str, attributes: str, inside_article: bool) -> bool:
+    if tag in ("html", "body", "main") or tag == "article" and not inside_article:
+        return False
+    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", (m[1] or m[2] or m[3] or "").lower()))}
+    return not words.isdisjoint(_BOILERPLATE_WORDS)
+
+
+def _unmark(found: list[Block], holders: set[int], cleared: set[int]) -> None:
+    """Judge marked blocks: a mark doesn't count on an element that holds more
+    text than all that is unmarked, if that is an article (``holders``) or
+    several long blocks and so no mere notice."""
+    while True:
+        outside, groups = 0.0, {}
+        for block in found:
+            if block.boilerplate:
+                continue
+            own = block.size * (1 - block.linked)
+            if marks := tuple(m for m in block.marks if m not in cleared):
+                size, long = groups.get(marks, (0.0, 0))
+                groups[marks] = size + own, long + (own >= _SHORT)
+            else:
+                outside += own
+        larger = [(len(marks), -size, marks) for marks, (size, long) in groups.items() if size > outside and (long > 1 or marks[-1] in holders)]
+        if not larger:
+            break
+        cleared.update(min(larger)[2])
+    for block in found:
+        block.boilerplate |= not cleared.issuperset(block.marks)
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in order; broken markup is fine."""
     out: list[Block] = []
     parts: list[str] = []
-    # Open elements: tag, whether boilerplate, whether inside an article.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: tag, whether boilerplate, whether inside an article, marks.
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    # Marked elements that hold an article, and those whose mark doesn't count.
+    holders: set[int] = set()
+    cleared: set[int] = set()
+    n_marks = 0
     links = link_chars = at = 0
     heading = False
 
     def end() -> None:
         nonlocal link_chars
         if text := " ".join("".join(parts).split()):
-            out.append(Block(text, link_chars, heading, stack[-1][1], stack[-1][2]))
+            out.append(Block(text, link_chars, heading, *stack[-1][1:]))
         parts.clear()
         link_chars = 0
 
@@ -109,30 +155,49 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] == tag:
                     del stack[i:]
                     break
-        elif tag in _BLOCKS and tag not in ("p", "li") or tag in _BOILERPLATE_TAGS or found[3] and _is_boilerplate(tag, found[3], stack[-1][2]):
-            _, bad, article = stack[-1]
-            stack.append((tag, bad or _is_boilerplate(tag, found[3], article), article or tag in ("article", "main")))
+        elif tag in _BLOCKS and tag not in ("p", "li") or tag in _BOILERPLATE_TAGS or found[3] and _is_marked(tag, found[3], stack[-1][2]):
+            _, bad, article, marks = stack[-1]
+            if tag == "main":
+                cleared.update(marks)
+            elif tag == "article" and not article:
+                holders.update(marks)
+            if _is_marked(tag, found[3], article):
+                n_marks += 1
+                marks = (*marks, n_marks)
+            stack.append((tag, bad or _is_boilerplate(tag, article), article or tag in ("article", "main"), marks))
     end()
+    _unmark(out, holders, cleared)
     return out
 
 
-def _first_label(block: Block) -> bool | None:
-    if block.boilerplate:
-        return False
+def _is_prose(block: Block) -> bool:
+    """Whether it has the stop words of a listed language."""
     words = re.findall(r"[^\W\d_]+", block.text.lower())
-    stops = sum(w in _STOP_WORDS for w in words) / max(1, len(words))
-    linked = block.link_chars / len(block.text)
-    if linked > _LINK_SHARE and not block.article:
-        return False
-    if len(block.text) < _SHORT or block.heading:
-        return None
-    return True if block.article or stops >= _STOP_SHARE else False
+    return sum(w in _STOP_WORDS for w in words) >= _STOP_SHARE * max(1, len(words))
+
+
+def _first_labels(found: list[Block]) -> list[bool | None]:
+    labels: list[bool | None] = []
+    undecided = []
+    for i, block in enumerate(found):
+        if block.boilerplate or block.linked > _LINK_SHARE and not block.article:
+            labels.append(False)
+        elif block.size < _SHORT or block.heading:
+            labels.append(None)
+        else:
+            labels.append(True)
+            if not block.article:
+                undecided.append((i, block.size, _is_prose(block)))
+    if 2 * sum(size for _, size, prose in undecided if prose) >= sum(size for _, size, _ in undecided):
+        for i, _, prose in undecided:
+            labels[i] = prose
+    return labels
 
 
 def main_text(page: str) -> str:
     """Text of the main content, blocks parted by an empty line."""
     found = blocks(page)
-    labels = [_first_label(b) for b in found]
+    labels = _first_labels(found)
     before: list[tuple[int, bool] | None] = []
     last = None
     for i, label in enumerate(labels):
