@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, secret_scan, substring_dedup, topk_search
+from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, secret_scan, substring_dedup, topk_search, whitening
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -116,3 +116,32 @@ def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = N
         _ids_sha256("ids").alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+WHITENED_COMPONENTS = 32
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row for each,
+    with the share of variance that the component explains.
+
+    Entries are counted in steps of 1/64. ``deviation`` is the squared distance
+    of a vector from the mean, times the squared number of vectors, in whole
+    numbers (null beyond 64 bits)."""
+    kept = _table(spark, folder, "embeddings").where(whitening.usable("embedding"))
+    steps = kept.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    model = whitening.fit(steps, "x")
+    error = whitening.identity_error(steps, model, "x", WHITENED_COMPONENTS)
+    apart = F.zip_with("x", F.array(*map(F.lit, model.sums)).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:WHITENED_COMPONENTS]]).cast("array<double>")
+    rows = steps.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten("x", model, WHITENED_COMPONENTS)).alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
