@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, secret_scan, substring_dedup, topk_search, whitening
+from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, ranked_search, secret_scan, substring_dedup, topk_search, whitening
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -145,3 +145,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.get(explained, F.col("at")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
