@@ -90,10 +90,16 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 class BlockedLists:
     """The documents of a shard: for each term its blocks with their
-    summaries, and for each document its terms with their impacts."""
-
-    def __init__(self, at: np.ndarray, terms: np.ndarray, impacts: np.ndarray, width: int, block_docs: int = BLOCK_DOCS):
-        self.at, self.terms, self.impacts, self.block_docs = at, terms, impacts, block_docs
+    summaries, and for each document its terms with their impacts.
+    ``queries`` are the terms of each query; a term's summaries hold those
+    terms that some query has beside it."""
+
+    def __init__(self, at: np.ndarray, terms: np.ndarray, impacts: np.ndarray, queries: list[np.ndarray], width: int, block_docs: int = BLOCK_DOCS):
+        self.at, self.terms, self.impacts, self.queries, self.block_docs = at, terms.astype(np.int32), impacts, queries, block_docs
+        asked = np.concatenate(queries)
+        order = np.argsort(asked, kind="stable")
+        self.asking = np.repeat(np.arange(len(queries)), [len(q) for q in queries])[order]
+        self.asking_at = np.searchsorted(asked[order], np.arange(width + 1))
         owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
         order = np.argsort(terms, kind="stable")
         self.listed, self.list_at = owner[order], np.searchsorted(terms[order], np.arange(width + 1))
@@ -116,10 +122,15 @@ class BlockedLists:
             docs, nearest = docs[order], nearest[order]
             since = np.arange(len(docs)) - np.searchsorted(nearest, nearest)
             begins = np.append(np.flatnonzero(since % size == 0), len(docs))
+            beside = np.zeros(len(self.most), bool)
+            for i in self.asking[self.asking_at[term] : self.asking_at[term + 1]]:
+                beside[self.queries[i]] = True
             entries, at = _ranges(self.at[docs], self.at[docs + 1])
             block = np.repeat(np.arange(len(begins) - 1), np.diff(at[begins]))
+            kept = beside[self.terms[entries]]
+            entries, block = entries[kept], block[kept]
             keys = self.terms[entries].astype(np.int64) * (len(begins) - 1) + block
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             keys = keys[order]
             new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             self.blocks[term] = docs, begins, keys[new], np.maximum.reduceat(self.impacts[entries][order], new)
@@ -134,9 +145,9 @@ class BlockedLists:
         np.add.at(out, keys[entries] % n, most[entries] * np.repeat(times, np.diff(at)))
         return out
 
-    def search(self, terms: np.ndarray, times: np.ndarray, k: int, least: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores of the best k that reach ``least``; ties by
-        ``ids``, each document's place in the order of their ids."""
+    def search(self, terms: np.ndarray, times: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and scores of the best k that reach ``least``; of
+        equal ones those that come first."""
         order = np.argsort(-self.most[terms] * times, kind="stable")
         terms, times = terms[order], times[order]
         ahead = np.cumsum((self.most[terms] * times)[::-1])[::-1]
@@ -163,7 +174,7 @@ class BlockedLists:
                 good = got >= least
                 best, scores = np.concatenate([best, found[good]]), np.concatenate([scores, got[good]])
                 if len(best) >= k:
-                    top = np.lexsort((ids[best], -scores))[:k]
+                    top = np.lexsort((best, -scores))[:k]
                     best, scores = best[top], scores[top]
                     least = max(least, int(scores[-1]))
         return best, scores
@@ -193,12 +204,11 @@ def _search_task(k: int, block_docs: int):
             impacts = weights[column] * ((1_000_000_000 * often) // (1000 * often + 12 * length))
             good = (known[column] == terms) & (impacts > 0)
             at = np.concatenate([[0], np.cumsum(good)])[at]
-            lists = BlockedLists(at, column[good], impacts[good], len(known), block_docs)
-            places = np.arange(len(docs))
+            parts = np.split(columns, asked_at[1:-1])
+            lists = BlockedLists(at, column[good], impacts[good], parts, len(known), block_docs)
             found = []
             for i, least in enumerate(queries.column("least").to_pylist()):
-                part = slice(asked_at[i], asked_at[i + 1])
-                best, scores = lists.search(columns[part], times[part], k, max(1, least or 1), places)
+                best, scores = lists.search(parts[i], times[asked_at[i] : asked_at[i + 1]], k, max(1, least or 1))
                 found.append((np.full(len(best), i), best, scores))
             own = [np.concatenate(x) for x in zip(*found, strict=True)]
         i, best, scores = own
