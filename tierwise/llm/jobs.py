@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, ranked_search, secret_scan, substring_dedup, topk_search, whitening
+from tierwise.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, ngram_join, personal_data as pii, ranked_search, secret_scan, substring_dedup, topk_search, whitening
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -150,3 +150,21 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that rank highest for each benchmark item."""
     return ranked_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a checksum of what the
+    rules find, and all spans as ``kind:start:end``."""
+    model = pii.fit(pii.example_findings(spark))
+    found = pii.find(_table(spark, folder, "documents"), model)
+    kinds = F.array(*map(F.lit, pii.KINDS))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(pii.RULES)]
+    ruled = F.filter("spans", lambda s: s["kind"] < len(pii.RULES))
+    return found.select("doc_id", *counts, F.sha2(joined(ruled), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
