@@ -5,6 +5,10 @@
         The full scoring run: member CSV snapshots and histories, range
         summary rows, totals line and statuses under OUT.
 
+    python -m tierwise run-catalog ACTIVITY_TABLE OUT --weights-url URL --summary-url URL
+        The same run on a catalog table, with weights from a database.
+        --option KEY=VALUE (repeatable) is passed to both connections.
+
     python -m tierwise job NAME TABLES OUT [--format parquet|csv]
         Any named job of tierwise.jobs (or tierwise.streaming.jobs), its
         result written to OUT.
@@ -49,6 +53,17 @@ def main(argv=None) -> int:
     run.add_argument("--brand-id", type=int, default=61)
     run.add_argument("--sharding-id", type=int, default=47)
     run.add_argument("--run-id", default=None, help="reuse to resume a stopped run")
+    cat = sub.add_parser("run-catalog", help="the same run on a catalog table and databases")
+    cat.add_argument("activity_table")
+    cat.add_argument("out")
+    cat.add_argument("--weights-url", required=True)
+    cat.add_argument("--weights-table", default="weight_config")
+    cat.add_argument("--summary-url", required=True)
+    cat.add_argument("--summary-table", default="range_summary")
+    cat.add_argument("--brand-id", type=int, default=61)
+    cat.add_argument("--sharding-id", type=int, default=47)
+    cat.add_argument("--run-id", default=None, help="reuse to resume a stopped run")
+    cat.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
     job = sub.add_parser("job", help="run one named job and write its result")
     job.add_argument("name", choices=sorted(_named_jobs()))
     job.add_argument("tables")
@@ -64,6 +79,14 @@ def main(argv=None) -> int:
         )
         print(f"published {results.count()} member results to {args.out}")
         return 0
+    if args.command == "run-catalog":
+        options = dict(o.split("=", 1) for o in args.option)
+        rows = jobs.catalog_engagement_run(
+            spark, args.activity_table, args.weights_url, args.weights_table, args.summary_url, args.summary_table,
+            args.out, args.brand_id, args.sharding_id, args.run_id, options, options,
+        )
+        print(f"the summary table holds {rows.count()} rows; files are in {args.out}")
+        return 0
     df = _named_jobs()[args.name](spark, args.tables)
     writer = df.write.mode("overwrite")
     if args.format == "csv":

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.columns import assign_tier
 from tierwise.operators import activity_reports as ar
-from tierwise.operators import kmeans
+from tierwise.operators import kmeans, segments
 from tierwise.operators import score_reports as sr
 from tierwise.operators import tiers
 from tierwise.operators.weights import resolve_weights, weight_config_check
 from tierwise.plans import engagement as presets
 from tierwise.plans.engagement import ScoringRun
-from tierwise.plans.publish import PublishTargets, publish_run
-from tierwise.schemas import MEMBER_RESULT_COLUMNS
+from tierwise.plans.publish import PublishTargets, append_run_history, publish_run, read_histories
+from tierwise.schemas import MEMBER_RESULT_COLUMNS, RANGE_SUMMARY
 from tierwise.session import join_on_keys, localize, work_dir
 from tierwise.sinks.files import write_totals_text
-from tierwise.sinks.jdbc import append_ranges_jdbc
-from tierwise.sources.tables import read_activity, read_brand_shards, read_weight_config, table_path
+from tierwise.sinks.jdbc import SummaryDatabaseError, append_ranges_jdbc, check_summary_target, read_table_jdbc, scan_weights_jdbc
+from tierwise.sources.tables import conform, read_activity, read_brand_shards, read_weight_config, scan_activity, table_path
 from tierwise.subjects import (
     DEFAULT_BRAND_ID,
     DEFAULT_SHARDING_ID,
@@ -495,6 +495,61 @@ def engagement_run(
     return publish_run(activity, config, targets, brand_id, sharding_id, run_id)
 
 
+def catalog_engagement_run(
+    spark: SparkSession,
+    activity_table: str,
+    weights_url: str,
+    weights_table: str,
+    summary_url: str | None,
+    summary_table: str = "range_summary",
+    out_dir: str | None = None,
+    brand_id: int = DEFAULT_BRAND_ID,
+    sharding_id: int = DEFAULT_SHARDING_ID,
+    run_id: str | None = None,
+    weights_options: dict | None = None,
+    summary_options: dict | None = None,
+) -> DataFrame:
+    """The publishing run on a catalog table of activity and a database table
+    of weights. Returns the summary table as it is afterwards, with the rows of
+    earlier runs, but without the row ids that the database gives.
+
+    The options hold what else the connections need, such as user, password
+    and driver."""
+    check_summary_target(spark, summary_url, summary_table, summary_options)
+    if not summary_url:
+        raise SummaryDatabaseError("name the database that takes the range summaries")
+    activity = scan_activity(spark, activity_table)
+    # Read once, so that the whole run weighs alike if the table changes.
+    config = localize(scan_weights_jdbc(spark, weights_url, weights_table, weights_options))
+    targets = PublishTargets(out_dir or work_dir(spark, "run"), summary_url, summary_table, summary_options or {})
+    publish_run(activity, config, targets, brand_id, sharding_id, run_id)
+    return conform(read_table_jdbc(spark, summary_url, summary_table, summary_options), RANGE_SUMMARY)
+
+
+def member_tier_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Each member's tiers over time: one scoring run for every month in which
+    activity landed, over all that had landed by its end. The runs append to
+    the CSV histories in ``history_dir`` (by default a new work folder), from
+    which the result is read. A run that is there already is written anew with
+    the same rows, and runs of other months stay."""
+    activity, config = load_inputs(spark, tables_dir)
+    weights = localize(resolve_weights(config))
+    history = (history_dir or work_dir(spark, "history")).rstrip("/")
+    months = activity.select(F.trunc(F.to_date("loadTime"), "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        landed = activity.where(F.col("loadTime") < F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
+        run = ScoringRun(landed, weights)
+        append_run_history(run, history, month.isoformat())
+        run.release()
+    return tiers.tiers_over_runs(read_histories(spark, history))
+
+
+def member_segments(spark: SparkSession, tables_dir: str, k: int = segments.SEGMENTS) -> DataFrame:
+    """Each member's overall engagement segment, from 1 (least engaged) to
+    ``k``, by their scores in all four subjects together."""
+    return segments.member_segments(scoring_run(spark, tables_dir).ok_scores, k)
+
+
 # -- operator-level views -----------------------------------------------------
 
 

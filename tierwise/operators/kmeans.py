@@ -148,6 +148,12 @@ class KMeansFit:
         )
         return spread.unionByName(arrays)
 
+    def release(self) -> None:
+        """Drop the persisted points and centres."""
+        for table in (self.points, self.frame):
+            if table is not None:
+                table.unpersist()
+
     def evaluate(self, points: DataFrame | None = None) -> DataFrame:
         """Per fit and cluster: members (sum of n) and the squared error of
         its points against the final centres; clusters without points give
@@ -358,6 +364,9 @@ def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
     return join_on_keys(points, wanted, keys, how="left_semi", broadcast_right=True)
 
 
+_EXACT = "decimal(28,8)"
+
+
 def _distributed_fit(spark, points, keys, key_fields, ks, starts, max_rounds):
     """Lloyd rounds as Spark aggregations, for groups too large for a task.
     Seeds are found by exact position in a global sort."""
@@ -399,8 +408,9 @@ def _distributed_fit(spark, points, keys, key_fields, ks, starts, max_rounds):
             joined.withColumn("_j", near["j"])
             .groupBy(*keys, "start", "k", "_j")
             .agg(
-                F.sum(F.col("n") * F.col("freq")).alias("sx"),
-                F.sum(F.col("n") * F.col("fraction")).alias("sy"),
+                # Decimal sums do not depend on the order of rows.
+                F.sum((F.col("n") * F.col("freq")).cast(_EXACT)).cast("double").alias("sx"),
+                F.sum((F.col("n") * F.col("fraction")).cast(_EXACT)).cast("double").alias("sy"),
                 F.sum("n").alias("sn"),
             )
         )

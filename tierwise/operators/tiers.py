@@ -8,13 +8,13 @@ blocks :class:`tierwise.plans.engagement.ScoringRun` composes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.columns import assign_tier, range_text
 from tierwise.schemas import MEMBER_RESULT_COLUMNS
 from tierwise.session import join_on_keys
-from tierwise.subjects import DEFAULT_BRAND_ID, DEFAULT_SHARDING_ID, HIGH_CUT_RANK, LOW_CUT_RANK
+from tierwise.subjects import DEFAULT_BRAND_ID, DEFAULT_SHARDING_ID, HIGH_CUT_RANK, LOW_CUT_RANK, MEMBER_KEYS
 
 
 def project_features(scores: DataFrame, keys=("classification",)) -> DataFrame:
@@ -103,6 +103,15 @@ def cluster_profile(assigned: DataFrame, centres: DataFrame, keys=("classificati
     )
 
 
+def tiers_over_runs(history: DataFrame) -> DataFrame:
+    """Each member's tier in every run and in the run before it that has them,
+    from history rows whose ``run_id`` is the run's date. A member's rows are
+    as many as runs and subjects."""
+    earlier = Window.partitionBy("classification", *MEMBER_KEYS).orderBy("run")
+    dated = history.withColumn("run", F.to_date("run_id"))
+    return dated.select("run", *MEMBER_KEYS, "classification", "fraction", "clu_category", F.lag("clu_category").over(earlier).alias("previous_tier"))
+
+
 def preview(df: DataFrame, n: int = 1, order_by=None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (any rows without one), as
     a quick look at a result; Spark keeps only n rows per task."""

@@ -142,9 +142,9 @@ class ScoringRun:
 
     @property
     def row_totals(self) -> DataFrame:
-        """Per group and subject: total and rows, summed straight from the
-        activity rows where the run has them, without a table of members."""
-        if self.activity is None:
+        """Per group and subject: total and rows. A run that has its table of
+        members sums that; others sum the activity rows without one."""
+        if self.activity is None or "members" in self.__dict__:
             return self.totals
         return totals_from_rows(self.weighted, self.group_cols)
 
@@ -280,9 +280,11 @@ class ScoringRun:
         return totals_line(self.row_totals)
 
     def release(self):
-        """Drop the persisted member table."""
+        """Drop the persisted member table and the points of the fit."""
         if "members" in self.__dict__:
             self.members.unpersist()
+        if "fit" in self.__dict__:
+            self.fit.release()
 
 
 def subject_tiers(activity: DataFrame, config: DataFrame, code: int) -> DataFrame:

@@ -33,7 +33,7 @@ from tierwise.operators.weights import code_factors, resolve_weights
 from tierwise.plans.engagement import ScoringRun
 from tierwise.session import localize, work_dir
 from tierwise.sources.tables import read_activity, read_weight_config, table_path
-from tierwise.streaming.store import SummedTable, VersionedTable
+from tierwise.streaming.store import SummedTable, VersionedTable, write_once
 from tierwise.subjects import MEMBER_KEYS
 
 DEFAULT_ALLOWANCE_DAYS = 3
@@ -281,30 +281,68 @@ def closed_days(spark: SparkSession, base: str) -> DataFrame:
     return latest.select("statDate", "actType", "v.*")
 
 
+_DAYS_SCHEMA = T.StructType([*_COUNTS_SCHEMA.fields, T.StructField("closed_in", T.DateType())])
+
+
+def _land_weeks(spark: SparkSession, activity: DataFrame, base: str) -> None:
+    """Land the weeks of ``loadTime`` that ``base`` does not have yet, and put
+    a notice of each beside them, in order of time. The rows of a week may be
+    many files; its notice is one, so a stream of notices takes week by week."""
+    week = F.trunc(F.to_date("loadTime"), "week")
+    landed = VersionedTable(spark, f"{base}/landed", T.StructType([T.StructField("week", T.DateType())]), [])
+    last = landed.read().first()
+    new = activity.withColumn("week", week).where(F.lit(True) if last is None else F.col("week") > F.lit(last["week"]))
+    # One row per calendar week, however many rows there are.
+    weeks = [r["week"] for r in new.select("week").distinct().orderBy("week").collect()]
+    if not weeks:
+        return
+    new.write.partitionBy("week").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{base}/activity")
+    for monday in weeks:
+        write_once(spark, f"{base}/notices/{monday}.json", f'{{"week": "{monday}"}}\n')
+    landed.replace_all(weeks[-1].toordinal(), spark.createDataFrame([(weeks[-1],)], landed.schema))
+
+
+def closing_days_stream(spark: SparkSession, base: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS):
+    """One batch for each landed week: adds its on-time rows to the counts of
+    the days that are still open and emits the days it closes. A batch reads
+    its own week and what the batch before it left open, and writes both to one
+    folder, so one that runs again replaces what it wrote."""
+    close = F.date_add(F.col("statDate"), allowance_days).cast("timestamp_ntz")
+    sums = [F.sum(c).alias(c) for c in ("rows", "sum_count", "counted")]
+
+    def each_batch(notices: DataFrame, batch_id: int) -> None:
+        monday = notices.first()["week"]
+        rows = spark.read.schema(T.StructType([*schemas.ACTIVITY.fields, T.StructField("week", T.DateType())])).parquet(f"{base}/activity").where(F.col("week") == F.lit(monday))
+        newest = rows.agg(F.max("loadTime")).first()[0]
+        counted = rows.where(_on_time(allowance_days)).select("statDate", "actType", F.lit(1).cast("bigint").alias("rows"), F.coalesce("count", F.lit(0)).cast("bigint").alias("sum_count"), F.col("count").isNotNull().cast("bigint").alias("counted"))
+        if batch_id:
+            before = spark.read.schema(_DAYS_SCHEMA).parquet(f"{base}/days/batch={batch_id - 1:020d}")
+            counted = counted.unionByName(before.where("closed_in IS NULL").drop("closed_in"))
+        days = counted.groupBy("statDate", "actType").agg(*sums)
+        days.withColumn("closed_in", F.when(close <= _moment(newest), F.lit(monday))).write.mode("overwrite").parquet(f"{base}/days/batch={batch_id:020d}")
+
+    stream = spark.readStream.schema("week date").option("maxFilesPerTrigger", 1).json(f"{base}/notices")
+    return stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(each_batch)
+
+
 def stream_closed_days(
     spark: SparkSession, tables_dir: str, allowance_days: int = DEFAULT_ALLOWANCE_DAYS, base: str | None = None
 ) -> DataFrame:
     """When each day's counts become final if activity is loaded once a
     week: every closed day and activity code with the Monday of the week
-    whose batch closed it. Weeks land one after another, each as one batch."""
+    whose batch closed it. Called again with the same ``base``, it goes on with
+    the weeks that are new."""
     base = base or work_dir(spark, "stream-weeks")
-    activity = read_activity(spark, table_path(tables_dir, "member_activity"))
-    week = F.trunc(F.to_date("loadTime"), "week")
-    landed = VersionedTable(spark, f"{base}/landed", T.StructType([T.StructField("week", T.DateType())]), [])
-    # One row per calendar week, however many rows there are.
-    weeks = [r["week"] for r in activity.select(week.alias("week")).distinct().orderBy("week").collect()]
-    for monday in weeks:
-        number = monday.toordinal()
-        if number > max(landed.committed(), default=0):
-            start = dt.datetime.combine(monday, dt.time())
-            rows = activity.where((F.col("loadTime") >= _moment(start)) & (F.col("loadTime") < _moment(start + dt.timedelta(days=7))))
-            rows.write.mode("overwrite").parquet(f"{base}/landing/week={monday}")
-            landed.replace_all(number, spark.createDataFrame([(monday,)], landed.schema))
-        elif number < max(landed.committed()):
-            continue
-        run_to_end(daily_counts_stream(activity_stream(spark, f"{base}/landing", None), base, allowance_days))
-    return emitted_days(spark, base).select(
-        F.trunc(F.to_date("progress"), "week").alias("batch"),
+    _land_weeks(spark, read_activity(spark, table_path(tables_dir, "member_activity")), base)
+    try:
+        run_to_end(closing_days_stream(spark, base, allowance_days))
+        days = spark.read.schema(_DAYS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/days")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        days = spark.createDataFrame([], _DAYS_SCHEMA)
+    return days.where("closed_in IS NOT NULL").select(
+        F.col("closed_in").alias("batch"),
         "statDate",
         "actType",
         "rows",

@@ -32,6 +32,21 @@ def _remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """A small text file that appears whole, unless it is there already."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(target):
+        return
+    # Names that begin with an underscore are hidden from readers.
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}")
+    out = files.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    files.rename(draft, target)
+
+
 class CommitLog:
     """One small folder per committed ``(kind, batch id)`` below ``path``."""
 
