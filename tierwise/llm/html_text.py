@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -40,14 +41,35 @@ _STOP_WORDS = frozenset(
     "al como con del el ella ellos entre era esta este fue ha la las lo los más muy no nos o para pero por porque sin sobre su sus también una y ya "
     "che di gli non per sono uno è com do da em mais não os uma het een van dat niet zijn".split()
 )
+# Words that say what kind of box an element is: "sidebar-left" is a sidebar, but
+# "login-guide" is a guide.
+_BOX_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons card cell center col column container content desktop element elem form frame group holder icons inner item items left "
+    "link links list main mobile module outer overlay panel placeholder region right row section slot small tools top unit units wrap wrapper zone".split()
+)
 # In a class such as "has-sidebar" these tell of the layout, not of the element.
 _LAYOUT = re.compile(r"\b(?:has|have|with|without|no)[-_][\w-]+")
 # Characters that say about as much as three letters.
 _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 _SHORT, _STOP_SHARE, _LINK_SHARE = 70, 0.2, 0.4
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>?|<[!?][^>]*>?""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*)|[^>=]++)*+)>?|<[!?][^>]*>?""", re.S)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# End tags may be left out: an element ends where one that its list names begins
+# (any block for a paragraph), unless that lies in an element of the second.
+_ENDED_BY = {
+    "li": ("li", "ol ul menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "option": ("option", "select"),
+    "td": ("td th", "table"),
+    "th": ("td th", "table"),
+    "tr": ("tr", "table"),
+    "tbody": ("thead tbody", "table"),
+    "tfoot": ("thead tbody", "table"),
+}
+_ENDED_BY = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in _ENDED_BY.items()}
+_PARAGRAPH = (frozenset(["p"]), frozenset("button caption table td th".split()))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -77,8 +99,16 @@ def _is_boilerplate(tag: str, inside_article: bool) -> bool:
 def _is_marked(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ("html", "body", "main") or tag == "article" and not inside_article:
         return False
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", (m[1] or m[2] or m[3] or "").lower()))}
-    return not words.isdisjoint(_BOILERPLATE_WORDS)
+    return any(_names_boilerplate(name) for m in _NAMED.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
+def _names_boilerplate(name: str) -> bool:
+    """Whether a class names a boilerplate element: its last word decides that
+    tells more than the kind of box."""
+    words = re.findall("[a-z]+", _LAYOUT.sub(" ", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+    while len(words) > 1 and words[-1] in _BOX_WORDS:
+        words.pop()
+    return bool(words) and words[-1] in _BOILERPLATE_WORDS
 
 
 def _unmark(found: list[Block], holders: set[int], cleared: set[int]) -> None:
@@ -110,6 +140,11 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     # Open elements: tag, whether boilerplate, whether inside an article, marks.
     stack: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    # How many elements of each tag are open.
+    open_tags: Counter[str] = Counter()
+    # Open boilerplate within a line of text: place in the stack, and how much
+    # text and link text the block had before it.
+    inline: list[tuple[int, int, int]] = []
     # Marked elements that hold an article, and those whose mark doesn't count.
     holders: set[int] = set()
     cleared: set[int] = set()
@@ -119,11 +154,37 @@ def blocks(page: str) -> list[Block]:
 
     def end() -> None:
         nonlocal link_chars
+        depth = len(stack)
+        if inline:
+            depth = inline[0][0]
+            cut(inline[0])
         if text := " ".join("".join(parts).split()):
-            out.append(Block(text, link_chars, heading, *stack[-1][1:]))
+            out.append(Block(text, link_chars, heading, *stack[depth - 1][1:]))
         parts.clear()
+        inline.clear()
         link_chars = 0
 
+    def cut(since: tuple[int, int, int]) -> None:
+        nonlocal link_chars
+        del parts[since[1] :]
+        link_chars = since[2]
+
+    def leave(i: int) -> None:
+        """Close the element at place ``i`` of the stack and all in it."""
+        while inline and inline[-1][0] >= i:
+            cut(inline.pop())
+        open_tags.subtract(element[0] for element in stack[i:])
+        del stack[i:]
+
+    def imply_ends(tag: str) -> None:
+        for ended, limits in (_PARAGRAPH, _ENDED_BY.get(tag, _PARAGRAPH)):
+            for i in range(len(stack) - 1, 0, -1) if any(open_tags[t] for t in ended) else ():
+                if stack[i][0] in ended:
+                    leave(i)
+                    break
+                if stack[i][0] in limits:
+                    break
+
     while at < len(page):
         found = _TOKEN.search(page, at)
         text = html.unescape(page[at : found.start() if found else len(page)])
@@ -148,14 +209,18 @@ def blocks(page: str) -> list[Block]:
             end()
             heading = tag in _HEADINGS and not closing
             links = 0
+            if not closing:
+                imply_ends(tag)
         if tag in _VOID:
             continue
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if open_tags[tag] else ():
                 if stack[i][0] == tag:
-                    del stack[i:]
+                    leave(i)
                     break
-        elif tag in _BLOCKS and tag not in ("p", "li") or tag in _BOILERPLATE_TAGS or found[3] and _is_marked(tag, found[3], stack[-1][2]):
+        elif tag in _BLOCKS or tag in _BOILERPLATE_TAGS or found[3] and _is_marked(tag, found[3], stack[-1][2]):
+            if tag not in _BLOCKS:
+                inline.append((len(stack), len(parts), link_chars))
             _, bad, article, marks = stack[-1]
             if tag == "main":
                 cleared.update(marks)
@@ -164,6 +229,7 @@ def blocks(page: str) -> list[Block]:
             if _is_marked(tag, found[3], article):
                 n_marks += 1
                 marks = (*marks, n_marks)
+            open_tags[tag] += 1
             stack.append((tag, bad or _is_boilerplate(tag, article), article or tag in ("article", "main"), marks))
     end()
     _unmark(out, holders, cleared)
@@ -198,6 +264,9 @@ def main_text(page: str) -> str:
     """Text of the main content, blocks parted by an empty line."""
     found = blocks(page)
     labels = _first_labels(found)
+    if True not in labels:
+        # A page of short blocks only: what nothing speaks against is its text.
+        labels = [label is None for label in labels]
     before: list[tuple[int, bool] | None] = []
     last = None
     for i, label in enumerate(labels):

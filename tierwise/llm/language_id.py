@@ -138,7 +138,8 @@ def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: in
 
     Reads all labels and at most ``rows`` different texts (``rows_each`` of a
     language), chosen by the hash of the text, the same ones on every run.
-    Copies of a text count once. Fails if no row is labelled.
+    Copies of a text count once. Without a labelled text the model knows no
+    language and accepts none.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.lower(text).alias("text"), F.xxhash64(text).alias("h"))
     # Only hashes are sorted; the texts chosen are few enough to broadcast.
@@ -146,7 +147,7 @@ def fit(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: in
     chosen = usable.select("lang", "h").distinct().withColumn("n", place).where(F.col("n") <= rows_each).orderBy("n", "h", "lang").limit(rows).select("lang", "h")
     sample = usable.join(F.broadcast(chosen), ["lang", "h"], "left_semi").groupBy("lang", "h").agg(F.min("text").alias("text")).orderBy("h", "lang").select("lang", "text").toArrow()
     if not len(sample):
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(_DIMENSIONS, np.float32), np.zeros((0, _DIMENSIONS), np.float32), np.zeros(0, int), np.zeros((0, _CLASSES)))
     names = np.array(sample.column("lang").to_pylist(), object)
     texts = sample.column("text").combine_chunks()
     counts = _all_counts(texts)
@@ -182,4 +183,6 @@ def language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([names, pa.array(cosine.astype(float)), pa.array(accepted)], ["lang", "score", "accepted"])
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    if not model.languages:
+        return unknown
     return F.when(text.rlike(r"\p{L}"), predict(F.lower(text))).otherwise(unknown)
