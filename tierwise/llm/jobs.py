@@ -135,7 +135,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     apart = F.zip_with("x", F.array(*map(F.lit, model.sums)).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
     explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:WHITENED_COMPONENTS]]).cast("array<double>")
-    rows = steps.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten("x", model, WHITENED_COMPONENTS)).alias("at", "whitened"))
+    # Worked out before the components become rows, so once for each vector.
+    each = steps.select("vec_id", deviation.alias("deviation"), whitening.whiten("x", model, WHITENED_COMPONENTS).alias("w"))
+    rows = each.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened"))
     return rows.select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
