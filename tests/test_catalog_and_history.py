@@ -101,9 +101,9 @@ def test_segments_find_planted_groups(spark):
     assert segments.member_segments(df.limit(0)).count() == 0
 
 
-def test_centres_of_large_groups_do_not_depend_on_partitions(spark):
+def test_centres_do_not_depend_on_partitions(spark):
     rng = np.random.default_rng(1)
     rows = [(1, float(x) / 7, int(x)) for x in rng.pareto(1.2, 3000) * 100]
     df = spark.createDataFrame(rows, "classification int, freq double, fraction long")
-    fits = [kmeans.fit(df.repartition(n), ["classification"], task_max_points=0).centres for n in (1, 5, 11)]
+    fits = [kmeans.fit(df.repartition(n), ["classification"], cell_digits=4).centres for n in (1, 5, 11)]
     assert fits[0] == fits[1] == fits[2]

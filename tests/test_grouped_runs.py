@@ -86,7 +86,7 @@ def test_many_groups_are_worked_out_in_spark(spark, data_root, monkeypatch):
     monkeypatch.setattr(engagement, "GROUP_ROWS_MAX", 0)
     monkeypatch.setattr(kmeans, "DRIVER_CENTRES_MAX", 0)
     big = ScoringRun(activity, weights, ("brandId",))
-    assert big.ok_member_counts() is None
+    assert not big.fit.on_driver
     assert same(big.status.select(*want_status.columns), want_status)
     assert same(big.results(), want_results)
     assert same(big.range_rows(), want.range_rows())

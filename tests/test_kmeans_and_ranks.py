@@ -50,10 +50,10 @@ def random_groups(seed):
     return groups
 
 
-@pytest.mark.parametrize("task_bound", [kmeans.TASK_FIT_MAX_POINTS, 0])
-def test_fit_matches_brute_force(spark, task_bound):
+@pytest.mark.parametrize("cell_digits", [kmeans.CELL_DIGITS, 2, 0])
+def test_fit_matches_brute_force(spark, cell_digits):
     groups = random_groups(7)
-    model = kmeans.fit(scores_frame(spark, groups), ["classification"], ks=(5,), task_max_points=task_bound)
+    model = kmeans.fit(scores_frame(spark, groups), ["classification"], ks=(5,), cell_digits=cell_digits)
     ev = {(r["classification"], r["cluster"]): (r["members"], r["cost"]) for r in model.evaluate().collect()}
     for g, pts in groups.items():
         want = brute_lloyd(pts, 5)

@@ -9,15 +9,14 @@ and shrinks the data. Seeding is fixed: with the group's D points sorted by
 the n-weighted mean of its points; a centre without points stays put. A fit
 stops when no centre moves, or after ``max_rounds`` rounds.
 
-Groups are shuffled to tasks by their key. A group whose distinct points are
-known to number at most ``TASK_FIT_MAX_POINTS`` (its member count bounds
-them, or they are counted) is fitted inside one task with NumPy
-(``applyInPandas``), all its rounds at once. A larger group is fitted with
-one Spark aggregation per round over the persisted points, for all such fits
-at once: the current centres travel to the executors as one small broadcast
-row per fit holding arrays of coordinates, and each point picks its nearest
-centre with built-in array expressions. Only the centres, one row per fit
-and cluster, come back to the driver, as in MLlib's k-means.
+Points are summed up in cells first: one Spark aggregation for all groups puts
+points with the same leading digits of ``freq`` together and keeps their number,
+sums and bounding box. The rounds of a fit run over the cells of its group, which
+are bounded in number however many members there are. A cell whose whole box is
+nearest to one centre moves as one, exactly as its points would. Where a box lies
+on a border between centres, the next aggregation takes that cell apart into its
+points, and the fit is run again; most data need one to three aggregations. Sums
+are exact decimals over sorted cells, so centres don't depend on the partitions.
 
 Several fits can run side by side: per group, for several k (``ks``) and for
 several starting points (``starts``); start 0 is the fixed seeding above.
@@ -28,12 +27,12 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.operators.ranks import group_sizes, group_spans, rows_at_positions, sorted_with_ids
 from tierwise.session import SMALL_TABLE_ROWS, collect_small, join_on_keys, keep, local_frame
 
 MAX_ROUNDS = 300
@@ -94,6 +93,7 @@ class KMeansFit:
     points: DataFrame | None = None
     quality: dict = field(default_factory=dict)
     frame: DataFrame | None = None
+    held: list = field(default_factory=list)
 
     @property
     def on_driver(self) -> bool:
@@ -150,7 +150,7 @@ class KMeansFit:
 
     def release(self) -> None:
         """Drop the persisted points and centres."""
-        for table in (self.points, self.frame):
+        for table in (self.points, *self.held):
             if table is not None:
                 table.unpersist()
 
@@ -217,40 +217,97 @@ def _centre_arrays(spark: SparkSession, key_fields, fits: dict) -> DataFrame:
 # beyond it the centres stay in a persisted Spark table.
 DRIVER_CENTRES_MAX = SMALL_TABLE_ROWS
 
-# Largest number of distinct points one group may have for its fit to run
-# inside a single task. Groups are counted first; a group above the bound is
-# fitted with one distributed Spark aggregation per round instead.
-TASK_FIT_MAX_POINTS = 1_000_000
-
-
-def lloyd_arrays(x, y, n, seeds, max_rounds: int = MAX_ROUNDS):
-    """Lloyd rounds over NumPy arrays of sorted points. ``seeds`` are point
-    indices. Returns centre arrays cx, cy and the number of rounds run."""
-    import numpy as np
-
-    cx = x[seeds].astype("float64").copy()
-    cy = y[seeds].astype("float64").copy()
-    k = len(seeds)
-    rounds = 0
-    for _ in range(max_rounds):
-        dx = x[:, None] - cx[None, :]
-        dy = y[:, None] - cy[None, :]
-        j = np.argmin(dx * dx + dy * dy, axis=1)
-        sn = np.bincount(j, weights=n, minlength=k)
-        sx = np.bincount(j, weights=n * x, minlength=k)
-        sy = np.bincount(j, weights=n * y, minlength=k)
-        has = sn > 0
-        nx = np.where(has, sx / np.where(has, sn, 1.0), cx)
-        ny = np.where(has, sy / np.where(has, sn, 1.0), cy)
-        rounds += 1
-        if np.array_equal(nx, cx) and np.array_equal(ny, cy):
-            break
-        cx, cy = nx, ny
-    return cx, cy, rounds
-
-
-def _task_fit_function(keys, ks, starts, max_rounds):
-    import numpy as np
+# Leading binary digits of freq that the points of a cell share. A group has at
+# most 2 ** CELL_DIGITS cells for each doubling of freq.
+CELL_DIGITS = 14
+
+_EXACT = "decimal(38,8)"
+
+
+def point_cells(points: DataFrame, keys, digits: int = CELL_DIGITS, opened: DataFrame | None = None) -> DataFrame:
+    """Points of each group summed up by cell. ``edge`` names a cell; those
+    listed in ``opened`` (keys and edge) are given point by point."""
+    x, y, n = F.col("freq"), F.col("fraction"), F.col("n")
+    width = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(F.abs(x), F.lit(1.0)))) - digits)
+    placed = points.withColumn("edge", F.floor(x / width) * width)
+    by = [*keys, "edge"]
+    if opened is not None:
+        placed = join_on_keys(placed, opened.select(*keys, "edge").distinct().withColumn("_open", F.lit(True)), by, how="left")
+        by += [F.when(F.col("_open"), x).alias("_x"), F.when(F.col("_open"), y).alias("_y")]
+
+    def total(value: Column) -> Column:
+        return F.sum((n * value).cast(_EXACT)).cast("double")
+
+    return placed.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("points"), F.sum("n").alias("n"),
+        F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"),
+        total(x).alias("sx"), total(y).alias("sy"), total(x * x + y * y).alias("squares"),
+    ).drop("_x", "_y")
+
+
+class _Cells:
+    """The cells of one group, sorted, as arrays."""
+
+    def __init__(self, pdf):
+        import numpy as np
+
+        pdf = pdf.sort_values(["x0", "y0"], kind="mergesort")
+        col = {c: pdf[c].to_numpy("float64") for c in ("n", "x0", "x1", "y0", "y1", "sx", "sy", "squares")}
+        self.edge, self.ends, self.n = pdf["edge"].to_numpy("float64"), np.cumsum(pdf["points"].to_numpy("int64")), col["n"]
+        single = pdf["points"].to_numpy() == 1
+        self.sx = np.where(single, self.n * col["x0"], col["sx"])
+        self.sy = np.where(single, self.n * col["y0"], col["sy"])
+        self.x = np.where(single, col["x0"], self.sx / self.n)
+        self.y = np.where(single, col["y0"], self.sy / self.n)
+        # Squared error of a cell's points against their own mean.
+        self.spread = np.where(single, 0.0, np.maximum(0.0, col["squares"] - self.sx * self.x - self.sy * self.y))
+        self.shared = np.flatnonzero(~single)
+        self.corners = [(col[a][self.shared], col[b][self.shared]) for a in ("x0", "x1") for b in ("y0", "y1")]
+        self.unsure = np.zeros(len(pdf), bool)
+
+    def seeds(self, start: int, k: int):
+        """Starting centres, the points at fixed positions."""
+        import numpy as np
+
+        at = np.searchsorted(self.ends, [seed_position(start, j, k, int(self.ends[-1])) for j in range(k)], "right")
+        self.unsure[np.intersect1d(at, self.shared)] = True
+        return self.x[at], self.y[at]
+
+    def nearest(self, cx, cy):
+        """Nearest centre of each cell and the squared distance to it. Cells
+        on a border between centres are noted as unsure."""
+        import numpy as np
+
+        def distances(x, y):
+            return (x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2
+
+        found = distances(self.x, self.y)
+        j = np.argmin(found, axis=1)
+        for x, y in self.corners if len(self.shared) else []:
+            self.unsure[self.shared[np.argmin(distances(x, y), axis=1) != j[self.shared]]] = True
+        return j, found[np.arange(len(j)), j]
+
+    def fit(self, start: int, k: int, max_rounds: int):
+        """Centres, members and squared error of each cluster, and the rounds run."""
+        import numpy as np
+
+        cx, cy = self.seeds(start, k)
+        rounds = 0
+        while rounds < max_rounds:
+            j, _ = self.nearest(cx, cy)
+            sn, sx, sy = (np.bincount(j, weights=w, minlength=k) for w in (self.n, self.sx, self.sy))
+            some = np.where(sn > 0, sn, 1.0)
+            nx, ny = np.where(sn > 0, sx / some, cx), np.where(sn > 0, sy / some, cy)
+            rounds += 1
+            if np.array_equal(nx, cx) and np.array_equal(ny, cy):
+                break
+            cx, cy = nx, ny
+        j, distance = self.nearest(cx, cy)
+        members = np.bincount(j, weights=self.n, minlength=k)
+        return cx, cy, members, np.bincount(j, weights=self.n * distance + self.spread, minlength=k), rounds
+
+
+def _fit_function(keys, max_rounds):
     import pandas as pd
     from pyspark import cloudpickle
 
@@ -259,28 +316,17 @@ def _task_fit_function(keys, ks, starts, max_rounds):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["freq", "fraction"], kind="mergesort")
-        x = pdf["freq"].to_numpy("float64")
-        y = pdf["fraction"].to_numpy("float64")
-        n = pdf["n"].to_numpy("float64")
-        d = len(pdf)
-        out = []
-        for k in ks:
-            for s in range(starts):
-                seeds = np.array([seed_position(s, j, k, d) for j in range(k)])
-                cx, cy, rounds = lloyd_arrays(x, y, n, seeds, max_rounds)
-                dx = x[:, None] - cx[None, :]
-                dy = y[:, None] - cy[None, :]
-                dist = dx * dx + dy * dy
-                j = np.argmin(dist, axis=1)
-                members = np.bincount(j, weights=n, minlength=k)
-                cost = np.bincount(j, weights=n * dist[np.arange(d), j], minlength=k)
-                for c in range(k):
-                    out.append((s, k, c, cx[c], cy[c], int(members[c]), cost[c], rounds))
-        res = pd.DataFrame(out, columns=["start", "k", "cluster", "freq", "fraction", "members", "cost", "rounds"])
-        for key in keys:
-            res.insert(0, key, pdf[key].iloc[0])
-        return res[[*keys, "start", "k", "cluster", "freq", "fraction", "members", "cost", "rounds"]]
+        cells, start, k = _Cells(pdf), int(pdf["start"].iloc[0]), int(pdf["k"].iloc[0])
+        cx, cy, members, cost, rounds = cells.fit(start, k, max_rounds)
+        names = ["cluster", "freq", "fraction", "members", "cost", "rounds", "edge"]
+        if cells.unsure.any():
+            rows = [(0, 0.0, 0.0, 0, 0.0, rounds, edge) for edge in cells.edge[cells.unsure]]
+        else:
+            rows = [(c, cx[c], cy[c], int(members[c]), cost[c], rounds, None) for c in range(k)]
+        out = pd.DataFrame(rows, columns=names).astype({"edge": "float64"})
+        for i, key in enumerate([*keys, "start", "k"]):
+            out.insert(i, key, pdf[key].iloc[0])
+        return out
 
     return fit_group
 
@@ -291,70 +337,62 @@ def fit(
     ks=(5,),
     starts: int = 1,
     max_rounds: int = MAX_ROUNDS,
-    bounds: dict | None = None,
-    task_max_points: int | None = None,
+    cell_digits: int = CELL_DIGITS,
 ) -> KMeansFit:
     """Fit k-means per group of ``scores`` (members with ``freq`` and
     ``fraction``), grouped by ``keys``, for every k in ``ks`` and every start
-    in ``range(starts)``. ``bounds`` may give, per group key tuple, an upper
-    bound on its distinct points (such as its member count); when every
-    bound is within the in-task limit the points are not counted.
-    ``task_max_points`` overrides :data:`TASK_FIT_MAX_POINTS`, for executors
-    with more or less memory per task."""
-    limit = TASK_FIT_MAX_POINTS if task_max_points is None else task_max_points
+    in ``range(starts)``; each fit is a task of its own. ``cell_digits`` sets
+    how fine the cells are. It changes the work of a task, never the centres."""
     keys = list(keys)
     spark = scores.sparkSession
     points = keep(
         distinct_points(scores, keys).select(*keys, "freq", F.col("fraction").cast("double").alias("fraction"), "n")
     )
     key_fields = [points.schema[k] for k in keys]
-    if bounds is not None and all(v <= limit for v in bounds.values()):
-        has_small, large = bool(bounds), []
-    else:
-        # Only the groups too large for one task are listed on the driver;
-        # the rest are selected in Spark, however many there are.
-        sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("D"))
-        large = [tuple(r[k] for k in keys) for r in collect_small(sizes.where(F.col("D") > limit))]
-        has_small = True
+    schema = T.StructType(
+        [*key_fields,
+         T.StructField("start", T.IntegerType()),
+         T.StructField("k", T.IntegerType()),
+         T.StructField("cluster", T.IntegerType()),
+         T.StructField("freq", T.DoubleType()),
+         T.StructField("fraction", T.DoubleType()),
+         T.StructField("members", T.LongType()),
+         T.StructField("cost", T.DoubleType()),
+         T.StructField("rounds", T.IntegerType()),
+         T.StructField("edge", T.DoubleType())]
+    )
+    every_fit = F.explode(F.array(*[F.struct(F.lit(s).alias("start"), F.lit(k).alias("k")) for k in ks for s in range(starts)]))
+    cells = point_cells(points, keys, cell_digits).withColumn("_fit", every_fit).select("*", "_fit.*").drop("_fit")
+    held: list = []
+    opened, size = None, 0
+    while True:
+        fitted = keep(cells.groupBy(*keys, "start", "k").applyInPandas(_fit_function(keys, max_rounds), schema))
+        held.append(fitted)
+        rows, unsure = fitted.agg(F.count(F.lit(1)), F.count("edge")).first()
+        size += rows - unsure
+        if not unsure:
+            break
+        # Fits with cells on a border run again, with those cells taken apart.
+        again = fitted.where("edge IS NOT NULL")
+        opened = again if opened is None else opened.unionByName(again)
+        part = join_on_keys(points, again.select(*keys).distinct(), keys, how="left_semi")
+        cells = join_on_keys(point_cells(part, keys, cell_digits, opened), again.select(*keys, "start", "k").distinct(), keys)
+    done = reduce(DataFrame.unionByName, held).where("edge IS NULL").drop("edge")
+    if size > DRIVER_CENTRES_MAX:
+        # Too many groups to hold their centres on the driver: cut points and
+        # arrays are derived from the persisted tables in Spark.
+        return KMeansFit(spark, keys, key_fields, {}, {}, points, {}, done, held)
     centres: dict = {}
     rounds: dict = {}
     quality: dict = {}
-    frame = None
-    if has_small:
-        if large:
-            fits_in_task = sizes.where(F.col("D") <= limit).drop("D")
-            part = join_on_keys(points, fits_in_task, keys, how="left_semi")
-        else:
-            part = points
-        schema = T.StructType(
-            [*key_fields,
-             T.StructField("start", T.IntegerType()),
-             T.StructField("k", T.IntegerType()),
-             T.StructField("cluster", T.IntegerType()),
-             T.StructField("freq", T.DoubleType()),
-             T.StructField("fraction", T.DoubleType()),
-             T.StructField("members", T.LongType()),
-             T.StructField("cost", T.DoubleType()),
-             T.StructField("rounds", T.IntegerType())]
-        )
-        fitted = part.groupBy(*keys).applyInPandas(_task_fit_function(keys, list(ks), starts, max_rounds), schema)
-        got = fitted.limit(DRIVER_CENTRES_MAX + 1).collect()
-        if len(got) > DRIVER_CENTRES_MAX:
-            # Too many groups to hold their centres on the driver: keep them
-            # as a persisted table and derive cut points and arrays in Spark.
-            frame = keep(fitted)
-        else:
-            for r in got:
-                fk = (tuple(r[k] for k in keys), r["start"], r["k"])
-                centres.setdefault(fk, [None] * r["k"])[r["cluster"]] = (float(r["freq"]), float(r["fraction"]))
-                rounds[fk] = r["rounds"]
-                quality[(fk, r["cluster"])] = (r["members"], r["cost"])
-    if large:
-        part = _only_groups(points, keys, key_fields, large)
-        c2, r2 = _distributed_fit(spark, part, keys, key_fields, ks, starts, max_rounds)
-        centres.update(c2)
-        rounds.update(r2)
-    return KMeansFit(spark, keys, key_fields, centres, rounds, points, quality, frame)
+    for r in done.collect():
+        fk = (tuple(r[k] for k in keys), r["start"], r["k"])
+        centres.setdefault(fk, [None] * r["k"])[r["cluster"]] = (float(r["freq"]), float(r["fraction"]))
+        rounds[fk] = r["rounds"]
+        quality[(fk, r["cluster"])] = (r["members"], r["cost"])
+    for table in held:
+        table.unpersist()
+    return KMeansFit(spark, keys, key_fields, centres, rounds, points, quality)
 
 
 def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
@@ -364,72 +402,6 @@ def _only_groups(points: DataFrame, keys, key_fields, groups) -> DataFrame:
     return join_on_keys(points, wanted, keys, how="left_semi", broadcast_right=True)
 
 
-_EXACT = "decimal(28,8)"
-
-
-def _distributed_fit(spark, points, keys, key_fields, ks, starts, max_rounds):
-    """Lloyd rounds as Spark aggregations, for groups too large for a task.
-    Seeds are found by exact position in a global sort."""
-    ordered = sorted_with_ids(points, keys, ["freq", "fraction"])
-    spans = group_spans(ordered, keys)
-    sizes = collect_small(group_sizes(spans, keys))
-    targets = []
-    for row in sizes:
-        g = tuple(row[k] for k in keys)
-        d = int(row["D"])
-        for k in ks:
-            for s in range(starts):
-                for j in range(k):
-                    targets.append((*g, s, k, j, seed_position(s, j, k, d)))
-    tschema = T.StructType(
-        [*key_fields,
-         T.StructField("start", T.IntegerType()),
-         T.StructField("k", T.IntegerType()),
-         T.StructField("j", T.IntegerType()),
-         T.StructField("pos", T.LongType())]
-    )
-    tdf = local_frame(spark, targets, tschema)
-    seeds = collect_small(rows_at_positions(ordered, spans, tdf, keys))
-    centres: dict = {}
-    for r in seeds:
-        fk = (tuple(r[k] for k in keys), r["start"], r["k"])
-        centres.setdefault(fk, [None] * r["k"])[r["j"]] = (float(r["freq"]), float(r["fraction"]))
-
-    pts = keep(ordered.drop("_rid"))
-    active = dict(centres)
-    rounds = {fk: 0 for fk in centres}
-    for _ in range(max_rounds):
-        if not active:
-            break
-        arrays = _centre_arrays(spark, key_fields, active)
-        joined = join_on_keys(pts, arrays, keys, broadcast_right=True)
-        near = nearest(F.col("freq"), F.col("fraction"), F.col("cx"), F.col("cy"))
-        sums = collect_small(
-            joined.withColumn("_j", near["j"])
-            .groupBy(*keys, "start", "k", "_j")
-            .agg(
-                # Decimal sums do not depend on the order of rows.
-                F.sum((F.col("n") * F.col("freq")).cast(_EXACT)).cast("double").alias("sx"),
-                F.sum((F.col("n") * F.col("fraction")).cast(_EXACT)).cast("double").alias("sy"),
-                F.sum("n").alias("sn"),
-            )
-        )
-        new = {fk: list(cs) for fk, cs in active.items()}
-        for r in sums:
-            fk = (tuple(r[k] for k in keys), r["start"], r["k"])
-            if r["sn"]:
-                new[fk][r["_j"]] = (r["sx"] / r["sn"], r["sy"] / r["sn"])
-        still = {}
-        for fk, cs in new.items():
-            rounds[fk] += 1
-            centres[fk] = cs
-            if cs != active[fk]:
-                still[fk] = cs
-        active = still
-    pts.unpersist()
-    return centres, rounds
-
-
 def assign(scores: DataFrame, model: KMeansFit, start: int = 0, k: int = 5) -> DataFrame:
     """Each member of ``scores`` with ``cluster``, the index of the nearest
     final centre of its group's fit."""

@@ -40,11 +40,6 @@ def group_spans(ordered: DataFrame, keys) -> DataFrame:
     return spans.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
 
 
-def group_sizes(spans: DataFrame, keys) -> DataFrame:
-    """Rows per group, from the spans."""
-    return spans.groupBy(*keys).agg(F.sum("_cnt").alias("D"))
-
-
 def rows_at_positions(ordered: DataFrame, spans: DataFrame, targets: DataFrame, keys, pos_col: str = "pos") -> DataFrame:
     """For each target row (group keys plus a 0-based position ``pos_col``),
     the row of ``ordered`` at that position in its group. Targets whose
