@@ -108,6 +108,8 @@ def test_near_duplicates_match_all_pairs(spark, block_ngrams):
             words[rng.randrange(len(words))] = rng.choice(["New", "edit", "z"])
         docs.append((i, " ".join(words)))
     docs += [(200, None), (201, ""), (202, " \n"), (203, "Two words"), (204, "two  WORDS"), (None, docs[0][1]), (3, docs[3][1])]
+    # Near copies of each other, none of them with an id.
+    docs += [(None, " ".join(f"n{j}" if j != i else "edit" for j in range(60))) for i in [*range(12), 3, 3]]
     got = near_duplicates(spark.createDataFrame(docs, SCHEMA), block_ngrams=block_ngrams).collect()
     assert sorted(map(tuple, got), key=str) == groups(docs)
 

@@ -82,8 +82,8 @@ def _signature_task(n: int):
                 for i, row in zip(full.tolist(), _bands([sets[i] for i in full]) if len(full) else [], strict=True):
                     bands[i], ids[i] = row, _set_id(sets[i])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(lo, hi - lo), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                    ["id", "n", "set", "bands"],
+                    [batch.column("id").slice(lo, hi - lo), batch.column("text_key").slice(lo, hi - lo), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                    ["id", "text_key", "n", "set", "bands"],
                 )
 
     return sign
@@ -174,29 +174,31 @@ def near_duplicates(documents: DataFrame, *, id: str = "doc_id", text: str = "te
     their component is null if it has no id. Other columns are ignored.
     """
     rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    kind = f"id {rows.schema['id'].dataType.simpleString()}, n bigint, set bigint, bands array<bigint>"
+    # Rows without an id are found again by their text.
+    rows = rows.withColumn("text_key", F.when(F.col("id").isNull(), F.xxhash64("text")))
+    kind = f"id {rows.schema['id'].dataType.simpleString()}, text_key bigint, n bigint, set bigint, bands array<bigint>"
     signed = cut_lineage(rows.mapInArrow(_signature_task(n), kind))
     # Equal sets are one node, held by the document with the smallest id.
-    nodes = signed.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    nodes = cut_lineage(nodes)
+    nodes = signed.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+    nodes = cut_lineage(nodes.withColumn("text_key", F.when(F.col("id").isNull(), F.col("text_key"))))
     shared = nodes.select("set", F.explode("bands").alias("band"))
     groups = shared.groupBy("band").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b != last").drop("last")
     candidates = components(shared.join(groups, "band").select(F.col("set").alias("a"), "b"))
 
     # Small groups of candidates share a block; large ones are cut into
     # parts, and each pair of parts is a block.
-    sized = candidates.join(nodes.select(F.col("set").alias("node"), "id", "n"), "node")
+    sized = candidates.join(nodes.select(F.col("set").alias("node"), "id", "text_key", "n"), "node")
     parts = sized.groupBy("root").agg(F.ceil(F.sum("n") / block_ngrams).alias("parts"), F.sum("n").alias("size"))
     parts = cut_lineage(parts)
     blocks = int((parts.agg(F.sum("size")).first()[0] or 0) // block_ngrams + 1)
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    placed = sized.join(parts, "root").select("id", F.col("node").alias("set"), "root", "parts", part.alias("part"), other.alias("other"))
+    placed = sized.join(parts, "root").select("id", "text_key", F.col("node").alias("set"), "root", "parts", part.alias("part"), other.alias("other"))
     alone = F.col("parts") == 1
     placed = placed.select(
-        "id", "set", F.when(alone, F.pmod(F.xxhash64("root"), F.lit(blocks))).otherwise(F.col("root")).alias("group"), F.when(alone, -1).otherwise(F.least("part", "other")).alias("low"), F.greatest("part", "other").alias("high")
+        "id", "text_key", "set", F.when(alone, F.pmod(F.xxhash64("root"), F.lit(blocks))).otherwise(F.col("root")).alias("group"), F.when(alone, -1).otherwise(F.least("part", "other")).alias("low"), F.greatest("part", "other").alias("high")
     )
-    with_text = placed.join(rows, placed["id"].eqNullSafe(rows["id"])).select("set", "group", "low", "high", "text")
+    with_text = placed.join(rows, placed["id"].eqNullSafe(rows["id"]) & placed["text_key"].eqNullSafe(rows["text_key"])).select("set", "group", "low", "high", "text")
     links = with_text.groupBy("group", "low", "high").applyInArrow(_block_task(n, similarity), "a bigint, b bigint")
     linked = components(links)
 
