@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.session import join_on_keys
 from tierwise.subjects import MEMBER_KEYS, SCORED_CODES
 
 ACTIVITY_COLUMNS = ["name", "vipId", "brandId", "copId", "actType", "count", "statDate", "loadTime"]
@@ -35,6 +36,10 @@ QUALITY_CHECKS = [
 
 UNMAPPED_CODE = 10
 
+# Rows of one member id that a single task may join; ids with more are dealt
+# over several tasks.
+COMMON_ID_ROWS = 500_000
+
 
 def delay_days(stat_date: str = "statDate", load_time: str = "loadTime") -> Column:
     """Calendar days from the activity day to the day the row landed."""
@@ -180,7 +185,20 @@ def member_retention_cohorts(activity: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort").select("cohort", "month", "members", "cohort_members")
 
 
-def repaired_activity(activity: DataFrame) -> DataFrame:
+def deal_common_ids(activity: DataFrame, part_rows: int = COMMON_ID_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Activity with ``_part``, which deals the rows of each very common
+    ``vipId`` (such as a shared store card, or NULL) evenly over parts of about
+    ``part_rows`` rows, and the table of these ids with their number of
+    ``_parts``. Rows of all other ids are in part 0."""
+    rows = activity.groupBy("vipId").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > part_rows)
+    # At most one id for every part_rows rows of activity, so few enough to broadcast.
+    common = rows.select("vipId", F.ceil(F.col("_rows") / part_rows).cast("int").alias("_parts"))
+    dealt = join_on_keys(activity, common, ["vipId"], how="left", broadcast_right=True)
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in ACTIVITY_COLUMNS]), F.coalesce("_parts", F.lit(1))).cast("int")
+    return dealt.withColumn("_part", part).drop("_parts"), common
+
+
+def repaired_activity(activity: DataFrame, part_rows: int = COMMON_ID_ROWS) -> DataFrame:
     """Activity with one name for each member id and without repeated rows.
 
     All rows of a ``vipId`` take the name that was loaded last, among several
@@ -200,5 +218,9 @@ def repaired_activity(activity: DataFrame) -> DataFrame:
         .where("_names > 1")
         .select("vipId", F.col("_c.name").alias("_name"))
     )
-    renamed = activity.join(chosen, "vipId", "left").withColumn("name", F.coalesce("_name", "name"))
+    # Each part of a common id meets a copy of its name, so no task gets all its rows.
+    dealt, common = deal_common_ids(activity, part_rows)
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    chosen = chosen.join(F.broadcast(common), "vipId", "left").select("vipId", parts.alias("_part"), "_name")
+    renamed = dealt.join(chosen, ["vipId", "_part"], "left").withColumn("name", F.coalesce("_name", "name"))
     return renamed.select(*ACTIVITY_COLUMNS).distinct()
