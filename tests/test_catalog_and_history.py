@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierwise import jobs
 from tierwise.__main__ import main
 from tierwise.operators import kmeans, segments
+from tierwise.operators.scoring import standing_members
 from tierwise.schemas import MEMBER_RESULT
 from tierwise.sinks import jdbc
 from tierwise.sinks.files import append_csv_history, read_member_history
@@ -107,3 +108,12 @@ def test_centres_do_not_depend_on_partitions(spark):
     df = spark.createDataFrame(rows, "classification int, freq double, fraction long")
     fits = [kmeans.fit(df.repartition(n), ["classification"], cell_digits=4).centres for n in (1, 5, 11)]
     assert fits[0] == fits[1] == fits[2]
+
+
+def test_members_stand_from_their_first_month_on(spark):
+    jan, feb, mar = (dt.date(2026, m, 1) for m in (1, 2, 3))
+    # Made-up sums of two members; nothing of theirs landed in February.
+    rows = [(jan, 1, None, 1, 61, 1, 2.0, 1, 0), (mar, 1, None, 1, 61, 1, 3.0, 2, 1), (mar, 1, "", 1, 61, 1, None, 1, 1)]
+    landed = spark.createDataFrame(rows, "month date, classification int, name string, vipId long, brandId int, copId int, freq double, rows long, null_values long")
+    got = {(r.month, r.name): (r.freq, r.rows, r.null_values) for r in standing_members(landed, [jan, feb, mar]).collect()}
+    assert got == {(jan, None): (2.0, 1, 0), (feb, None): (2.0, 1, 0), (mar, None): (5.0, 3, 1), (mar, ""): (None, 1, 1)}
