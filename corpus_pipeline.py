@@ -48,7 +48,10 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     ranks = byte_bpe.read_ranks(rank_file())
-    return byte_bpe.encode(docs, ranks, block_chars=TOKEN_BLOCK_CHARS).withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks).cast("string"))
+    encoded = byte_bpe.encode(docs, ranks, block_chars=TOKEN_BLOCK_CHARS)
+    # Shuffled in between, so that no task holds one Python process that puts
+    # ids together and another that decodes them.
+    return encoded.repartition("ids").withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks).cast("string"))
 
 
 STAGES = [

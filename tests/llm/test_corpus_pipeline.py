@@ -15,3 +15,11 @@ def test_stages_run_from_documents_to_tokens(spark, data_root, scratch, rows):
     before = spark.read.parquet(f"{scratch}/documents.parquet").count()
     assert len({r.doc_id for r in kept}) == len(kept) <= before and bool(kept) == bool(before)
     assert all(r.decoded and r.ids for r in kept)
+
+
+def test_ids_are_put_together_and_decoded_in_separate_stages(spark, data_root, capsys):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    corpus_pipeline.tokens(spark, docs, data_root).explain()
+    plan = capsys.readouterr().out
+    between = plan[plan.index("ArrowEvalPython") : plan.index("FlatMapCoGroupsInArrow")]
+    assert "Exchange" in between
