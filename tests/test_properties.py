@@ -1,10 +1,11 @@
 """Property-based checks of the driver-side and in-task rules."""
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tierwise.operators.kmeans import lloyd_arrays, seed_position
+from tierwise.operators.kmeans import _Cells, seed_position
 from tierwise.operators.scoring import MIN_MEMBERS, subject_status
 
 
@@ -45,9 +46,10 @@ def test_converged_centres_are_cluster_means(points, k):
     x = np.array([float(p[0]) for p in pts])
     y = x * 3.0
     n = np.array([float(p[1]) for p in pts])
-    d = len(pts)
-    seeds = np.array([((2 * j + 1) * d) // (2 * k) for j in range(k)])
-    cx, cy, rounds = lloyd_arrays(x, y, n, seeds, 300)
+    # Every point is a cell of its own.
+    cells = pd.DataFrame({"n": n, "x0": x, "x1": x, "y0": y, "y1": y, "sx": n * x, "sy": n * y})
+    cells = cells.assign(squares=n * (x * x + y * y), points=1, edge=x)
+    cx, cy, _, _, rounds = _Cells(cells).fit(0, k, 300)
     if rounds < 300:
         dist = (x[:, None] - cx[None, :]) ** 2 + (y[:, None] - cy[None, :]) ** 2
         j = np.argmin(dist, axis=1)
